@@ -109,3 +109,50 @@ def outbox(groups: DataFrame, as_of, sender: str, profile: str = R.FOUR_TIER) ->
         day.alias("as_of"), F.lit(sender).alias("sender"), "email",
         subject.alias("subject"), X.message_body(F.col("message")).alias("body"),
         "document_ids")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), run date 2024-06-01.  Message lines are in
+# ascending document id order, as the operators above write them.
+
+def _over_due(sql_due: str) -> str:
+    return f"WITH due AS ({sql_due})\n"
+
+
+def _lines_sql(sql_due: str, four_tier: bool) -> str:
+    standard = ("name || ' - ' || document_type || ' (Expires: ' || strftime(expiration_date, "
+                "'%Y-%m-%d') || ', ' || CAST(days_left AS VARCHAR) || ' days left' "
+                "|| COALESCE(' ' || urgency, '') || ')'")
+    expired = ("name || ' - ' || document_type || ' (Expired: ' || strftime(expiration_date, "
+               "'%Y-%m-%d') || ', ' || CAST(-days_left AS VARCHAR) || ' days ago)'")
+    line = f"CASE WHEN days_left < 0 THEN {expired} ELSE {standard} END" if four_tier \
+        else standard
+    return _over_due(sql_due) + f", lines AS (SELECT *, {line} AS line FROM due)\n"
+
+
+def _digest_sql(sql_due: str, four_tier: bool) -> str:
+    severity = (", CAST(max(CASE WHEN days_left < 0 THEN 2 WHEN days_left <= 30 THEN 1 ELSE 0 END)"
+                " AS INTEGER) AS severity") if four_tier else ""
+    return _lines_sql(sql_due, four_tier) + f"""
+, groups AS (
+  SELECT email, string_agg(line, chr(10) ORDER BY document_id) AS message,
+         CAST(count(*) AS BIGINT) AS lines, bool_or(days_left <= 30) AS has_urgent{severity}
+  FROM lines WHERE line IS NOT NULL AND email IS NOT NULL GROUP BY email)
+"""
+
+
+def reference_sql(sql_due_four: str, sql_due_three: str) -> dict[str, str]:
+    """Reference SQL of the line and digest jobs, given the due-row SQL."""
+    return {
+        "alert_lines": _lines_sql(sql_due_four, True)
+        + "SELECT document_id, email, days_left, line FROM lines",
+        "alert_lines_three_tier": _lines_sql(sql_due_three, False)
+        + "SELECT document_id, email, line FROM lines",
+        "digests": _digest_sql(sql_due_four, True)
+        + "SELECT email, message, lines, has_urgent, severity FROM groups",
+        "digests_three_tier": _digest_sql(sql_due_three, False)
+        + "SELECT email, message, lines, has_urgent FROM groups",
+        "order_digests": _digest_sql(sql_due_three, False)
+        + "SELECT CAST(row_number() OVER (ORDER BY email) AS INTEGER) AS position, "
+          "email, message, lines, has_urgent FROM groups",
+    }

@@ -196,3 +196,4 @@ SELECT name, document_type, expiration_date, email, dl AS days_left,
        CASE WHEN dl <= 30 THEN 'URGENT!' END AS urgency,
        last_alert_sent, last_alert_type, document_id
 FROM j"""
+

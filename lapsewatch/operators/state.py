@@ -82,7 +82,8 @@ def delivered_alerts(due: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
     A left-semi join on the exact address: repeated receipts change nothing,
     and a hot address on the due side is split by adaptive skew handling.
     """
-    return due.join(delivered_receipts(receipts, as_of), "email", "left_semi")
+    return due.join(delivered_receipts(receipts, as_of), "email", "left_semi") \
+        .select(*due.columns)
 
 
 def undelivered_digests(due: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
@@ -106,3 +107,75 @@ def undelivered_digests(due: DataFrame, receipts: DataFrame, as_of) -> DataFrame
                     F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
                     "last_error",
                     F.col("documents").cast("bigint").alias("documents")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), run date 2024-06-01.
+
+def _stamp_sql(sql_due: str, four_tier: bool) -> str:
+    if four_tier:
+        kind = ("CASE WHEN a.document_id IS NOT NULL AND a.days_left >= 0 THEN "
+                "CAST(CASE WHEN a.days_left <= 30 THEN 30 WHEN a.days_left <= 60 THEN 60 "
+                "ELSE 90 END AS INTEGER) ELSE t.last_alert_type END")
+        expired = ("CASE WHEN a.document_id IS NOT NULL AND a.days_left < 0 THEN TRUE "
+                   "ELSE t.expired END")
+    else:
+        kind = ("CASE WHEN a.document_id IS NOT NULL THEN "
+                "CAST(CASE WHEN a.days_left <= 30 THEN 30 WHEN a.days_left <= 60 THEN 60 "
+                "ELSE 90 END AS INTEGER) ELSE t.last_alert_type END")
+        expired = "t.expired"
+    return f"""
+WITH due AS ({sql_due}),
+a AS (SELECT document_id, days_left FROM due
+      WHERE name IS NOT NULL AND document_type IS NOT NULL AND email IS NOT NULL)
+SELECT t.document_id, t.personal_id, t.document_type, t.expiration_date,
+       CASE WHEN a.document_id IS NOT NULL THEN DATE '2024-06-01' ELSE t.last_alert_sent END
+         AS last_alert_sent,
+       {kind} AS last_alert_type,
+       {expired} AS expired
+FROM tracked_documents t LEFT JOIN a ON t.document_id = a.document_id
+"""
+
+
+def _delivered_sql(sql_due: str) -> str:
+    return f"""
+WITH due AS ({sql_due})
+SELECT * FROM due WHERE email IN (
+  SELECT email FROM delivery_receipts WHERE as_of = DATE '2024-06-01' AND delivered)
+"""
+
+
+def _undelivered_sql(sql_due: str) -> str:
+    return f"""
+WITH due AS ({sql_due}),
+r AS (SELECT email, CAST(count(*) AS BIGINT) AS documents FROM due
+      WHERE name IS NOT NULL AND document_type IS NOT NULL AND email IS NOT NULL
+      GROUP BY email),
+rc AS (SELECT DISTINCT * FROM delivery_receipts WHERE as_of = DATE '2024-06-01'),
+s AS (SELECT email, CAST(count(DISTINCT receipt_id) AS BIGINT) AS attempts,
+             (array_agg(error ORDER BY attempted_at DESC, receipt_id DESC))[1] AS last_error,
+             bool_or(coalesce(delivered, FALSE)) AS ok
+      FROM rc GROUP BY email)
+SELECT r.email, coalesce(s.attempts, 0) AS attempts, s.last_error, r.documents
+FROM r LEFT JOIN s ON r.email = s.email
+WHERE NOT coalesce(s.ok, FALSE)
+"""
+
+
+MARK_EXPIRED_SQL = """
+SELECT document_id, personal_id, document_type, expiration_date, last_alert_sent,
+       last_alert_type,
+       CASE WHEN expiration_date < DATE '2024-06-01' THEN TRUE ELSE expired END AS expired
+FROM tracked_documents
+"""
+
+
+def reference_sql(sql_due_four: str, sql_due_three: str) -> dict[str, str]:
+    """Reference SQL of the state jobs, given the due-row SQL."""
+    return {
+        "stamp_alerts": _stamp_sql(sql_due_four, True),
+        "stamp_alerts_three_tier": _stamp_sql(sql_due_three, False),
+        "mark_expired": MARK_EXPIRED_SQL,
+        "delivered_alerts": _delivered_sql(sql_due_four),
+        "undelivered_digests": _undelivered_sql(sql_due_four),
+    }

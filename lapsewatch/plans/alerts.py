@@ -254,8 +254,41 @@ def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: s
         part = (spark.read.parquet(path).filter(F.col("tier").isNotNull())
                 .select(F.lit(day).alias("run_date"), "document_id", "tier", "email"))
         alerts_df = part if alerts_df is None else alerts_df.unionByName(part)
-    alerts_path = TB.write_table(alerts_df, folder, "alerts")
-    final = (spark.read.parquet(static)
-             .unionByName(spark.read.parquet(active).select(*DOCUMENT_COLUMNS)))
-    documents_path = TB.write_table(final, folder, DOCUMENTS_TABLE, sort_by=["expiration_date"])
+    alerts_path = _committed(spark, folder, "alerts")
+    if alerts_path is None:
+        alerts_path = _fresh(spark, folder, "alerts")
+        alerts_df.write.parquet(alerts_path)
+    documents_path = _committed(spark, folder, DOCUMENTS_TABLE)
+    if documents_path is None:
+        documents_path = _fresh(spark, folder, DOCUMENTS_TABLE)
+        final = (spark.read.parquet(static)
+                 .unionByName(spark.read.parquet(active).select(*DOCUMENT_COLUMNS)))
+        final.sortWithinPartitions("expiration_date").write.parquet(documents_path)
     return alerts_path, documents_path
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), run date 2024-06-01.
+
+def reference_sql(sql_due_four: str) -> dict[str, str]:
+    """Reference SQL of the run counters, given the due-row SQL."""
+    reject = "(name IS NULL OR document_type IS NULL OR email IS NULL)"
+    return {
+        "run_summary": f"""
+WITH due AS ({sql_due_four})
+SELECT DATE '2024-06-01' AS as_of, CAST(count(*) AS BIGINT) AS due_documents,
+       CAST(count(*) FILTER (WHERE {reject}) AS BIGINT) AS rejected_documents,
+       CAST(count(*) FILTER (WHERE NOT {reject}) AS BIGINT) AS stamped_documents,
+       CAST(count(DISTINCT email) FILTER (WHERE NOT {reject}) AS BIGINT) AS recipients,
+       count(*) > 0 AS any_due
+FROM due""",
+        "due_tier_counts": f"""
+WITH due AS ({sql_due_four}),
+t AS (SELECT *, CASE WHEN days_left < 0 THEN 'expired' WHEN days_left <= 30 THEN '30'
+                     WHEN days_left <= 60 THEN '60' ELSE '90' END AS tier FROM due),
+w AS (SELECT * FROM (VALUES ('expired'), ('30'), ('60'), ('90')) v(tier))
+SELECT w.tier, CAST(count(t.document_id) AS BIGINT) AS documents,
+       CAST(count(DISTINCT t.email) AS BIGINT) AS recipients,
+       CAST(count(t.document_id) FILTER (WHERE {reject}) AS BIGINT) AS rejects
+FROM w LEFT JOIN t ON w.tier = t.tier GROUP BY w.tier""",
+    }
