@@ -39,7 +39,7 @@ def parse_form_date(col: Column) -> Column:
     """
     text = strip_ws(col)
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def alert_line(name: Column, document_type: Column, expiration_date: Column,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lapsewatch import DEFAULT_AS_OF
 from lapsewatch.functions import rules as R
 from lapsewatch.operators import digest as D
+from lapsewatch.operators import lookup as LK
 from lapsewatch.operators import selection as SEL
 from lapsewatch.operators import state as ST
 from lapsewatch.plans import alerts as AL
@@ -208,3 +209,44 @@ def alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     return due_alerts(spark, tables_dir).orderBy(F.col("document_id"))
+
+
+# --- lookups -------------------------------------------------------------------------
+
+def _submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.read_submissions(spark, TB.submissions_path(tables_dir))
+
+
+def contact_ids_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LK.contact_ids_by_email(TB.scan_contacts(spark, tables_dir),
+                                   LK.submitted_emails(_submissions(spark, tables_dir)))
+
+
+def household_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LK.household_members(TB.scan_contacts(spark, tables_dir),
+                                TB.scan_persons(spark, tables_dir))
+
+
+def household_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return LK.household_roster(t.contacts, t.persons, t.documents,
+                               LK.submitted_emails(_submissions(spark, tables_dir)))
+
+
+def order_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return LK.order_roster(LK.roster(t.contacts, t.persons, t.documents))
+
+
+def match_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LK.match_contacts(TB.scan_contacts(spark, tables_dir), _submissions(spark, tables_dir))
+
+
+def match_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return LK.match_persons(t.contacts, t.persons, _submissions(spark, tables_dir))
+
+
+def match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return LK.match_documents(t.persons, t.documents, _submissions(spark, tables_dir))
