@@ -17,6 +17,7 @@ from lapsewatch import DEFAULT_AS_OF
 from lapsewatch.functions import rules as R
 from lapsewatch.operators import digest as D
 from lapsewatch.operators import lookup as LK
+from lapsewatch.operators import quality as Q
 from lapsewatch.operators import selection as SEL
 from lapsewatch.operators import state as ST
 from lapsewatch.plans import alerts as AL
@@ -250,3 +251,42 @@ def match_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return LK.match_documents(t.persons, t.documents, _submissions(spark, tables_dir))
+
+
+# --- integrity -----------------------------------------------------------------------
+
+def _raw_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.read_raw_submissions(spark, TB.submissions_path(tables_dir))
+
+
+def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form lines once each, with the typed date parsed."""
+    return _submissions(spark, tables_dir)
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_not_null(TB.scan_contacts(spark, tables_dir), TB.scan_persons(spark, tables_dir))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return Q.check_primary_keys(t.contacts, t.persons, t.documents)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return Q.check_foreign_keys(t.contacts, t.persons, t.documents)
+
+
+def check_unique_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_unique_documents(_docs(spark, tables_dir))
+
+
+def check_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_submissions(_raw_submissions(spark, tables_dir))
+
+
+def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return Q.integrity_report(t.contacts, t.persons, t.documents,
+                              _raw_submissions(spark, tables_dir))

@@ -139,3 +139,23 @@ def write_tables(tables: Tables, folder: str) -> str:
     write_table(tables.documents, folder, S.DOCUMENTS_TABLE,
                 sort_by=["expiration_date"])
     return folder
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the stored tables.
+
+_TRIMMED = "regexp_replace(expiration_date, '^\\s+|\\s+$', '', 'g')"
+
+READ_SUBMISSIONS_SQL = f"""
+SELECT DISTINCT submission_id, line_no, submitted_at, received_at, contact_name,
+       contact_last_name, contact_email, person_name, document_type,
+       CASE WHEN regexp_full_match({_TRIMMED}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(try_strptime({_TRIMMED}, '%Y-%m-%d') AS DATE) END AS expiration_date,
+       expiration_date AS date_text, household_contact_id, personal_id
+FROM intake_submissions
+"""
+
+SCAN_DOCUMENTS_SQL = """
+SELECT document_id, personal_id, document_type, expiration_date, last_alert_sent,
+       last_alert_type, expired FROM tracked_documents
+"""
