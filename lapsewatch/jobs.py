@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lapsewatch import DEFAULT_AS_OF
 from lapsewatch.functions import rules as R
 from lapsewatch.operators import digest as D
+from lapsewatch.operators import intake as IN
 from lapsewatch.operators import lookup as LK
 from lapsewatch.operators import quality as Q
 from lapsewatch.operators import selection as SEL
@@ -290,3 +291,42 @@ def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return Q.integrity_report(t.contacts, t.persons, t.documents,
                               _raw_submissions(spark, tables_dir))
+
+
+# --- intake operators ----------------------------------------------------------------
+
+def _write_back(spark: SparkSession, df: DataFrame, job: str, name: str,
+                sort_by: list[str] | None = None) -> DataFrame:
+    path = TB.write_table(df, new_run_dir(spark, job), name, sort_by=sort_by)
+    return spark.read.parquet(path)
+
+
+def insert_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add contacts for submitted addresses not on file; writes the table."""
+    out = IN.insert_contacts(TB.scan_contacts(spark, tables_dir), _submissions(spark, tables_dir))
+    return _write_back(spark, out, "insert_contacts", "household_contacts")
+
+
+def update_contact_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return IN.update_contact_emails(TB.scan_contacts(spark, tables_dir),
+                                    _submissions(spark, tables_dir))
+
+
+def insert_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add people new to their named household; writes the table."""
+    out = IN.insert_persons(TB.scan_contacts(spark, tables_dir), TB.scan_persons(spark, tables_dir),
+                            _submissions(spark, tables_dir))
+    return _write_back(spark, out, "insert_persons", "staff_and_dep")
+
+
+def reassign_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return IN.reassign_persons(TB.scan_contacts(spark, tables_dir),
+                               TB.scan_persons(spark, tables_dir), _submissions(spark, tables_dir))
+
+
+def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renew or insert submitted documents; writes the table."""
+    out = IN.upsert_documents(TB.scan_persons(spark, tables_dir), _docs(spark, tables_dir),
+                              _submissions(spark, tables_dir))
+    return _write_back(spark, out, "upsert_documents", "tracked_documents",
+                       sort_by=["expiration_date"])
