@@ -22,6 +22,7 @@ from lapsewatch.operators import quality as Q
 from lapsewatch.operators import selection as SEL
 from lapsewatch.operators import state as ST
 from lapsewatch.plans import alerts as AL
+from lapsewatch.plans import intake as PI
 from lapsewatch.session import new_run_dir
 from lapsewatch.sources import tables as TB
 
@@ -330,3 +331,21 @@ def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _submissions(spark, tables_dir))
     return _write_back(spark, out, "upsert_documents", "tracked_documents",
                        sort_by=["expiration_date"])
+
+
+# --- intake jobs ---------------------------------------------------------------------
+
+def resolve_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reuse, update, insert or review, per submitted contact and person."""
+    t = _tables(spark, tables_dir)
+    raw = _raw_submissions(spark, tables_dir)
+    lines = TB.parse_submissions(raw).join(Q.check_submissions(raw),
+                                           ["submission_id", "line_no"], "left_anti")
+    return PI.resolve_intake(lines, t.contacts, t.persons)
+
+
+def intake_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every submitted form; returns the integrity report of the new state."""
+    run = PI.intake_run(spark, _tables(spark, tables_dir), _raw_submissions(spark, tables_dir),
+                        new_run_dir(spark, "intake_run"))
+    return spark.read.parquet(run.report_path)
