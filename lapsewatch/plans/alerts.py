@@ -31,6 +31,8 @@ from lapsewatch.operators import digest as D
 from lapsewatch.operators import selection as SEL
 from lapsewatch.operators import state as ST
 from lapsewatch.sources import tables as TB
+from lapsewatch.sources.commits import committed as _committed
+from lapsewatch.sources.commits import fresh as _fresh
 from lapsewatch.sources.schemas import DOCUMENT_COLUMNS, DOCUMENTS_TABLE
 
 DEFAULT_SENDER = "alerts@lapsewatch.example"
@@ -155,40 +157,6 @@ def _days(start, end) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _attempts(base: str, name: str):
-    yield f"{base}/{name}.parquet"
-    k = 1
-    while True:
-        yield f"{base}/{name}_retry{k}.parquet"
-        k += 1
-
-
-def _committed(spark: SparkSession, base: str, name: str) -> str | None:
-    """The committed attempt of a step: the first whose write succeeded.
-
-    An attempt cut off by a stop leaves a folder without ``_SUCCESS``; it
-    is left in place and the next attempt takes the next name.
-    """
-    for path in _attempts(base, name):
-        if not _exists(spark, path):
-            return None
-        if _exists(spark, f"{path}/_SUCCESS"):
-            return path
-
-
-def _fresh(spark: SparkSession, base: str, name: str) -> str:
-    for path in _attempts(base, name):
-        if not _exists(spark, path):
-            return path
-
-
 def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: str, *,
                    profile: str = R.FOUR_TIER) -> tuple[str, str]:
     """Run the daily cycle for every day from ``start`` to ``end``.
