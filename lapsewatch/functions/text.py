@@ -89,7 +89,11 @@ def contains_pattern(target: Column, probe: Column) -> Column:
     """``target ILIKE '%' || probe || '%'``: case-insensitive containment.
 
     ``%`` and ``_`` in the probe stay wildcards and there is no escape
-    character: a backslash is doubled so it matches itself.
+    character: a backslash is doubled so it matches itself.  A pattern that
+    is a column is compiled per row, so probes without wildcards -- nearly
+    all of them -- take a plain substring test, which means the same.
     """
     escaped = F.replace(probe, F.lit("\\"), F.lit("\\\\"))
-    return F.ilike(target, F.concat(F.lit("%"), escaped, F.lit("%")))
+    pattern = F.ilike(target, F.concat(F.lit("%"), escaped, F.lit("%")))
+    plain = F.contains(F.lower(target), F.lower(probe))
+    return F.when(probe.rlike("[%_]"), pattern).otherwise(plain)

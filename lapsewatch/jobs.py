@@ -222,7 +222,7 @@ def _submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_ids_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LK.contact_ids_by_email(TB.scan_contacts(spark, tables_dir),
-                                   LK.submitted_emails(_submissions(spark, tables_dir)))
+                                   LK.submitted_emails(_raw_submissions(spark, tables_dir)))
 
 
 def household_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def household_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def household_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return LK.household_roster(t.contacts, t.persons, t.documents,
-                               LK.submitted_emails(_submissions(spark, tables_dir)))
+                               LK.submitted_emails(_raw_submissions(spark, tables_dir)))
 
 
 def order_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,17 +242,18 @@ def order_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LK.match_contacts(TB.scan_contacts(spark, tables_dir), _submissions(spark, tables_dir))
+    return LK.match_contacts(TB.scan_contacts(spark, tables_dir),
+                             _raw_submissions(spark, tables_dir))
 
 
 def match_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return LK.match_persons(t.contacts, t.persons, _submissions(spark, tables_dir))
+    return LK.match_persons(t.contacts, t.persons, _raw_submissions(spark, tables_dir))
 
 
 def match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return LK.match_documents(t.persons, t.documents, _submissions(spark, tables_dir))
+    return LK.match_documents(t.persons, t.documents, _raw_submissions(spark, tables_dir))
 
 
 # --- integrity -----------------------------------------------------------------------
