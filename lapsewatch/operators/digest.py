@@ -112,7 +112,7 @@ def outbox(groups: DataFrame, as_of, sender: str, profile: str = R.FOUR_TIER) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), run date 2024-06-01.  Message lines are in
+# Expected-result SQL (DuckDB dialect), run date 2024-06-01.  Message lines are in
 # ascending document id order, as the operators above write them.
 
 def _over_due(sql_due: str) -> str:
@@ -141,8 +141,8 @@ def _digest_sql(sql_due: str, four_tier: bool) -> str:
 """
 
 
-def reference_sql(sql_due_four: str, sql_due_three: str) -> dict[str, str]:
-    """Reference SQL of the line and digest jobs, given the due-row SQL."""
+def expected_sql(sql_due_four: str, sql_due_three: str) -> dict[str, str]:
+    """Expected-result SQL of the line and digest jobs, given the due-row SQL."""
     return {
         "alert_lines": _lines_sql(sql_due_four, True)
         + "SELECT document_id, email, days_left, line FROM lines",

@@ -128,7 +128,7 @@ def integrity_report(contacts: DataFrame, persons: DataFrame, documents: DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the stored tables.
+# Expected-result SQL (DuckDB dialect) over views named after the stored tables.
 
 _P = "(SELECT DISTINCT personal_id, name, household_contact_id FROM staff_and_dep)"
 

@@ -126,7 +126,7 @@ def is_reject() -> "F.Column":
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the run date 2024-06-01, over views named
+# Expected-result SQL (DuckDB dialect) for the run date 2024-06-01, over views named
 # after the stored tables.  Tests compare the operators above with these.
 
 _DAYS_CTE = """

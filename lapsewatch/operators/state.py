@@ -110,7 +110,7 @@ def undelivered_digests(due: DataFrame, receipts: DataFrame, as_of) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), run date 2024-06-01.
+# Expected-result SQL (DuckDB dialect), run date 2024-06-01.
 
 def _stamp_sql(sql_due: str, four_tier: bool) -> str:
     if four_tier:
@@ -170,8 +170,8 @@ FROM tracked_documents
 """
 
 
-def reference_sql(sql_due_four: str, sql_due_three: str) -> dict[str, str]:
-    """Reference SQL of the state jobs, given the due-row SQL."""
+def expected_sql(sql_due_four: str, sql_due_three: str) -> dict[str, str]:
+    """Expected-result SQL of the state jobs, given the due-row SQL."""
     return {
         "stamp_alerts": _stamp_sql(sql_due_four, True),
         "stamp_alerts_three_tier": _stamp_sql(sql_due_three, False),

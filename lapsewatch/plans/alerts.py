@@ -236,10 +236,10 @@ def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: s
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), run date 2024-06-01.
+# Expected-result SQL (DuckDB dialect), run date 2024-06-01.
 
-def reference_sql(sql_due_four: str) -> dict[str, str]:
-    """Reference SQL of the run counters, given the due-row SQL."""
+def expected_sql(sql_due_four: str) -> dict[str, str]:
+    """Expected-result SQL of the run counters, given the due-row SQL."""
     reject = "(name IS NULL OR document_type IS NULL OR email IS NULL)"
     return {
         "run_summary": f"""

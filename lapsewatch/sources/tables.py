@@ -142,7 +142,7 @@ def write_tables(tables: Tables, folder: str) -> str:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the stored tables.
+# Expected-result SQL (DuckDB dialect) over views named after the stored tables.
 
 _TRIMMED = "regexp_replace(expiration_date, '^\\s+|\\s+$', '', 'g')"
 

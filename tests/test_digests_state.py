@@ -1,4 +1,4 @@
-"""Line, digest, counter and state jobs against their reference SQL."""
+"""Line, digest, counter and state jobs against their expected-result SQL."""
 
 import pytest
 
@@ -10,9 +10,9 @@ from lapsewatch.plans import alerts as AL
 from tests.compare import assert_same
 from tests.conftest import duck
 
-SQL = {**D.reference_sql(S.DUE_ALERTS_SQL, S.DUE_ALERTS_THREE_TIER_SQL),
-       **ST.reference_sql(S.DUE_ALERTS_SQL, S.DUE_ALERTS_THREE_TIER_SQL),
-       **AL.reference_sql(S.DUE_ALERTS_SQL)}
+SQL = {**D.expected_sql(S.DUE_ALERTS_SQL, S.DUE_ALERTS_THREE_TIER_SQL),
+       **ST.expected_sql(S.DUE_ALERTS_SQL, S.DUE_ALERTS_THREE_TIER_SQL),
+       **AL.expected_sql(S.DUE_ALERTS_SQL)}
 
 NAMES = ["alert_lines", "alert_lines_three_tier", "digests", "digests_three_tier",
          "order_digests", "stamp_alerts", "stamp_alerts_three_tier", "mark_expired",
@@ -21,7 +21,7 @@ NAMES = ["alert_lines", "alert_lines_three_tier", "digests", "digests_three_tier
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, scale, name):
+def test_matches_expected_sql(spark, request, scale, name):
     tables_dir = request.getfixturevalue(scale)
     n = assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), SQL[name])
     assert n > 0

@@ -139,7 +139,7 @@ def test_upsert_rules_on_fixture(spark):
 @pytest.mark.parametrize("name,sql", [("update_contact_emails", IN.UPDATE_CONTACT_EMAILS_SQL),
                                       ("reassign_persons", IN.REASSIGN_PERSONS_SQL)])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_updates_match_reference_sql(spark, request, scale, name, sql):
+def test_updates_match_expected_sql(spark, request, scale, name, sql):
     from tests.compare import assert_same
     d = request.getfixturevalue(scale)
     assert assert_same(getattr(jobs, name)(spark, d), duck(d), sql) > 0

@@ -1,4 +1,4 @@
-"""Integrity checks and form reading against their reference SQL."""
+"""Integrity checks and form reading against their expected-result SQL."""
 
 import datetime as dt
 
@@ -25,7 +25,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", list(CASES))
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, scale, name):
+def test_matches_expected_sql(spark, request, scale, name):
     tables_dir = request.getfixturevalue(scale)
     n = assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), CASES[name])
     assert n > 0

@@ -1,4 +1,4 @@
-"""Selection jobs against their reference SQL, on the sf0.01 and odd tables."""
+"""Selection jobs against their expected-result SQL, on the sf0.01 and odd tables."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_expected_sql(spark, request, scale, job, sql):
     tables_dir = request.getfixturevalue(scale)
     n = assert_same(job(spark, tables_dir), duck(tables_dir), sql)
     assert n > 0
