@@ -69,9 +69,10 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST_PASSAGE) -> Data
     """
     texts = docs.select("doc_id", "text").dropna()
     every = staged(texts.mapInPandas(_all_units, UNITS), "text-units")
-    first = (every.groupBy("digest")
-             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+    # Written, so that the join shuffles both sides and Spark can split a very common digest.
+    first = staged(every.groupBy("digest")
+                   .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "repeated-units")
     later = (every.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
              .select("doc_id", F.struct("unit", "start", "stop", "n_words",
                                         F.col("first.doc_id").alias("first")).alias("found")))
