@@ -151,8 +151,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS,
                     "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     roots = connected_components(near_links(nodes, radius))
-    groups = nodes.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id"))
+    # Written, so that the join shuffles both sides and Spark can split a very common fingerprint.
+    groups = staged(nodes.join(roots, "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").alias("component_id")), "near-duplicates")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
