@@ -17,7 +17,6 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,8 +28,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LONG_SPACE = regex.compile(r"\s \s|^ | $")
-# Encoded words that a Python worker remembers (about 200 MB); then it starts afresh.
-CACHED_WORDS = 1_000_000
+# Encoded words that a Python worker remembers (about 150 MB); then it starts afresh.
+CACHED_WORDS = 700_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -75,10 +74,10 @@ class ByteBpe:
         self.strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
         self.special_split = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.words = _Cache(lambda word: self.pieces(" " + word))
+        self.words, self.others = _Cache(self.word), _Cache(self.merge)
 
-    def merge(self, piece: str) -> list[int]:
-        """Token ids of one piece, by ranked merges over a linked symbol list."""
+    def merge(self, piece: str) -> bytes:
+        """Packed token ids of one piece, by ranked merges over a linked symbol list."""
         symbols = list(map(self.byte_ids.__getitem__, piece.encode()))
         end, rank_of = len(symbols), self.ranks.get
         # The rank of the merge that can start at each symbol now, if any.
@@ -104,11 +103,19 @@ class ByteBpe:
                 ranks[previous] = rank = rank_of((symbols[previous], symbols[left]))
                 if rank is not None:
                     heapq.heappush(queue, rank << 32 | previous)
-        return [s for s in symbols if s >= 0]
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """Packed token ids of a space and ``word``, whose marks are encoded apart."""
+        first, *rest = PIECES.findall(" " + word)
+        if not rest:
+            return self.merge(first)
+        known = self.words[first[1:]] if len(first) > 1 and first[0] == " " else self.others[first]
+        return known + b"".join(map(self.others.__getitem__, rest))
 
     def pieces(self, text: str) -> bytes:
         """Token ids of ordinary text, as packed 32-bit integers."""
-        return array("i", chain.from_iterable(map(self.merge, PIECES.findall(text)))).tobytes()
+        return b"".join(map(self.merge, PIECES.findall(text)))
 
     def ordinary(self, text: str) -> bytes:
         """Like ``pieces``, a word at a time through the cache.
@@ -121,6 +128,7 @@ class ByteBpe:
             return self.pieces(text)
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
+            self.others.clear()
         first, *words = text.split(" ")
         return self.pieces(first) + b"".join(map(self.words.__getitem__, words))
 
@@ -151,15 +159,20 @@ def read_definition(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
         return f.read()
 
 
-def token_ids(spark: SparkSession, text: Column, definition: str) -> Column:
-    """Column of token ids of ``text``; the vocabulary (a few MB) is broadcast."""
+def encoding(spark: SparkSession, text: Column, definition: str) -> Column:
+    """Struct of ``token_ids`` of ``text`` and the ``decoded_text`` that they give back.
+
+    The vocabulary (a few MB) is broadcast.
+    """
     shared = spark.sparkContext.broadcast(definition)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids array<int>, decoded_text string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = _loaded(shared.value)
         for texts in batches:
-            yield pd.Series([tokenizer.encode(t) for t in texts], dtype=object)
+            ids = [tokenizer.encode(t) for t in texts]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded_text": pd.Series(
+                [tokenizer.decode(i.tolist()) for i in ids], dtype=object)})
 
     return encode(text)
 
@@ -180,10 +193,10 @@ def decoded_text(spark: SparkSession, ids: Column, definition: str) -> Column:
 
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded_text``, replacing columns so named."""
-    spark, definition = docs.sparkSession, read_definition(folder)
-    encoded = docs.withColumn("token_ids", token_ids(spark, docs["text"], definition))
-    return encoded.withColumn("decoded_text",
-                              decoded_text(spark, encoded["token_ids"], definition))
+    encoded = docs.withColumn("_encoding", encoding(docs.sparkSession, docs["text"],
+                                                    read_definition(folder)))
+    return (encoded.withColumn("token_ids", F.col("_encoding.token_ids"))
+            .withColumn("decoded_text", F.col("_encoding.decoded_text")).drop("_encoding"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from lapsewatch.llm.bpe import VOCABULARY_FILE, ByteBpe, encode_documents, read_definition, token_digests
+from lapsewatch.llm.bpe import (VOCABULARY_FILE, ByteBpe, decoded_text, encode_documents,
+                                read_definition, token_digests)
 from tests.conftest import data_dir
 
 # Made up for the test: white space of all kinds, contractions, scripts, special tokens.
@@ -54,6 +55,9 @@ def test_null_and_empty_texts(spark):
     rows = {r.doc_id: (r.token_ids, r.decoded_text) for r in encode_documents(docs).collect()}
     assert rows[1] == rows[2] == ([], "")
     assert rows[3][1] == "a b"
+    stored = spark.createDataFrame([([10, 11],), (None,)], "ids array<int>")
+    texts = stored.select(decoded_text(spark, stored.ids, read_definition()).alias("t")).collect()
+    assert [r.t for r in texts] == ["+,", ""]
     assert encode_documents(docs.limit(0)).count() == 0
 
 
