@@ -28,8 +28,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LONG_SPACE = regex.compile(r"\s \s|^ | $")
-# Encoded words that a Python worker remembers (about 150 MB); then it starts afresh.
-CACHED_WORDS = 700_000
+# Encoded words in a generation of a Python worker's memory; two take about 100 MB.
+CACHED_WORDS = 200_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -44,16 +44,25 @@ def printable_bytes() -> dict[str, int]:
 
 
 class _Cache(dict):
-    """Remembers what ``compute`` gives for each key."""
+    """Remembers what ``compute`` gives for each key, for keys used of late.
+
+    ``age`` starts a new generation.  Keys of the one before are taken over when
+    they are asked for again; older ones are forgotten.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self.compute = compute
+        self.compute, self.before = compute, {}
 
     def __missing__(self, key: str) -> bytes:
-        self[key] = value = self.compute(key)
+        value = self.before.pop(key, None)
+        self[key] = value = self.compute(key) if value is None else value
         return value
 
+    def age(self) -> None:
+        self.before = dict(self)
+        self.clear()
+
 
 class ByteBpe:
     """Encoder and decoder of one byte-level BPE vocabulary (a tokenizer's JSON text)."""
@@ -127,8 +136,8 @@ class ByteBpe:
         if LONG_SPACE.search(text):
             return self.pieces(text)
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.others.clear()
+            self.words.age()
+            self.others.age()
         first, *words = text.split(" ")
         return self.pieces(first) + b"".join(map(self.words.__getitem__, words))
 
