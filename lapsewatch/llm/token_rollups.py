@@ -75,7 +75,7 @@ def commit_batch(changes: DataFrame, store: str, batch: str, files: dict[str, by
     spark, name = changes.sparkSession, f"batch-{batch}"
     if commits.committed(spark, store, name):
         return False
-    batch_delta(changes, files).coalesce(1).write.parquet(commits.fresh(spark, store, name))
+    batch_delta(changes, files).write.parquet(commits.fresh(spark, store, name))
     return True
 
 
