@@ -2,8 +2,8 @@
 
 Jobs that write tables (outbox, next document state, stream deltas) write
 under the folder named by ``spark.checkpoint.dir``: on a cluster that is a
-shared file system every executor can reach.  Library code never invents a
-machine-local folder.
+shared file system every executor can reach.  Without the setting, a cluster
+session must have its table warehouse on shared storage.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` setting.  When neither is set, the session's
     table warehouse (``spark.sql.warehouse.dir``, shared storage on a
     cluster) holds a ``lapsewatch-checkpoints`` folder, which is also
-    registered as the checkpoint directory so later calls agree.
+    registered as the checkpoint directory so later calls agree.  On a cluster,
+    a warehouse on the driver's own disk is refused: executors can't reach it.
     """
     directory = None
     try:
@@ -52,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        on_cluster = not spark.sparkContext.master.startswith("local")
+        if on_cluster and (warehouse.startswith(("file:", "/")) or ":" not in warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         directory = f"{warehouse}/lapsewatch-checkpoints"
         spark.sparkContext.setCheckpointDir(directory)
         directory = spark.sparkContext.getCheckpointDir() or directory
