@@ -22,6 +22,7 @@ from lapsewatch.operators import quality as Q
 from lapsewatch.operators import selection as SEL
 from lapsewatch.operators import state as ST
 from lapsewatch.plans import alerts as AL
+from lapsewatch.plans import households as HH
 from lapsewatch.plans import intake as PI
 from lapsewatch.session import new_run_dir
 from lapsewatch.sources import tables as TB
@@ -350,3 +351,14 @@ def intake_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = PI.intake_run(spark, _tables(spark, tables_dir), _raw_submissions(spark, tables_dir),
                         new_run_dir(spark, "intake_run"))
     return spark.read.parquet(run.report_path)
+
+
+def move_to_new_household(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move known people to households their own forms create; returns the moves."""
+    return HH.move_to_new_households(_tables(spark, tables_dir), _raw_submissions(spark, tables_dir),
+                                     new_run_dir(spark, "move_to_new_household"))
+
+
+def renewal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long before expiry households renew each kind of document."""
+    return HH.renewal_timing(_raw_submissions(spark, tables_dir))
