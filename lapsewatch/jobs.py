@@ -22,8 +22,10 @@ from lapsewatch.operators import quality as Q
 from lapsewatch.operators import selection as SEL
 from lapsewatch.operators import state as ST
 from lapsewatch.plans import alerts as AL
+from lapsewatch.plans import constraints as CO
 from lapsewatch.plans import households as HH
 from lapsewatch.plans import intake as PI
+from lapsewatch.plans import review as RV
 from lapsewatch.session import new_run_dir
 from lapsewatch.sources import tables as TB
 
@@ -153,6 +155,15 @@ def mark_expired(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.scan_documents(spark, path=path)
 
 
+def rearm_lost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make documents due again whose alert never arrived; writes the table."""
+    t = _tables(spark, tables_dir)
+    out = ST.rearm_lost_alerts(t.documents, t.persons, t.contacts,
+                               TB.scan_receipts(spark, tables_dir))
+    return _write_back(spark, out, "rearm_lost_alerts", "tracked_documents",
+                       sort_by=["expiration_date"])
+
+
 def delivered_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.delivered_alerts(_due(spark, tables_dir),
                                TB.scan_receipts(spark, tables_dir), AS_OF)
@@ -204,10 +215,20 @@ def alert_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AL.rerun_due(spark, tables, run, AS_OF)
 
 
-def alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily cycles over June 2024; returns every alert sent."""
+def alert_outbox_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day's outbox in messages of bounded size, numbered per recipient."""
+    path = AL.alert_outbox_pages(spark, _tables(spark, tables_dir), AS_OF,
+                                 new_run_dir(spark, "alert_outbox_pages"))
+    return spark.read.parquet(path)
+
+
+def alert_backfill(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily cycles over June 2024; returns every alert sent.
+
+    Name the ``folder`` of a stopped run to go on after its last finished day.
+    """
     alerts_path, _ = AL.alert_backfill(spark, _tables(spark, tables_dir), BACKFILL_START,
-                                       BACKFILL_END, new_run_dir(spark, "alert_backfill"))
+                                       BACKFILL_END, folder or new_run_dir(spark, "alert_backfill"))
     return spark.read.parquet(alerts_path)
 
 
@@ -296,6 +317,11 @@ def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _raw_submissions(spark, tables_dir))
 
 
+def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write tables that satisfy every constraint; returns the refused rows."""
+    return CO.enforce_schema(spark, _tables(spark, tables_dir), new_run_dir(spark, "enforce_schema"))
+
+
 # --- intake operators ----------------------------------------------------------------
 
 def _write_back(spark: SparkSession, df: DataFrame, job: str, name: str,
@@ -337,13 +363,22 @@ def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- intake jobs ---------------------------------------------------------------------
 
+def _valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw_submissions(spark, tables_dir)
+    return TB.parse_submissions(raw).join(Q.check_submissions(raw),
+                                          ["submission_id", "line_no"], "left_anti")
+
+
 def resolve_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reuse, update, insert or review, per submitted contact and person."""
     t = _tables(spark, tables_dir)
-    raw = _raw_submissions(spark, tables_dir)
-    lines = TB.parse_submissions(raw).join(Q.check_submissions(raw),
-                                           ["submission_id", "line_no"], "left_anti")
-    return PI.resolve_intake(lines, t.contacts, t.persons)
+    return PI.resolve_intake(_valid_lines(spark, tables_dir), t.contacts, t.persons)
+
+
+def intake_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that need a reviewer, with the stored contacts and people they resemble."""
+    t = _tables(spark, tables_dir)
+    return RV.intake_review_queue(_valid_lines(spark, tables_dir), t.contacts, t.persons)
 
 
 def intake_run(spark: SparkSession, tables_dir: str) -> DataFrame:

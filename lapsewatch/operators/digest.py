@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions import rules as R
 from lapsewatch.functions import text as X
-from lapsewatch.operators.ordering import with_global_position
+from lapsewatch.operators.ordering import with_global_position, with_group_position
 
 BLOCK_BITS = 12  # 4096 document ids per first-step group
 
@@ -111,6 +111,41 @@ def outbox(groups: DataFrame, as_of, sender: str, profile: str = R.FOUR_TIER) ->
         "document_ids")
 
 
+def outbox_pages(lines: DataFrame, as_of, sender: str, page_lines: int,
+                 profile: str = R.FOUR_TIER) -> DataFrame:
+    """Each recipient's digest as numbered messages of at most ``page_lines`` lines.
+
+    Lines are numbered per address by a range sort, which spreads a large mailbox
+    over many tasks, and no step holds more of it than one page.  Page ``k`` of
+    ``n`` has the subject its own documents call for, marked ``(k/n)`` if ``n > 1``.
+    """
+    if page_lines < 1:
+        raise ValueError("page_lines must be at least 1")
+    day, days = F.lit(R.run_date(as_of)), F.col("days_left")
+    numbered = with_group_position(
+        lines.select("email", "document_id", "days_left", "line"), ["email"],
+        ["document_id", "line"], "position", "long")
+    pages = (numbered.withColumn("page", F.floor((F.col("position") - 1) / page_lines) + 1)
+             .groupBy("email", "page")
+             .agg(F.array_sort(F.collect_list(F.struct("document_id", "line"))).alias("items"),
+                  F.max(days <= R.URGENT_DAYS).alias("has_urgent"),
+                  F.max(R.severity(days)).alias("severity")))
+    totals = numbered.groupBy("email").agg(
+        F.ceil(F.max("position") / page_lines).alias("pages"))
+    subject = (X.subject_four_tier(F.col("severity")) if profile == R.FOUR_TIER
+               else X.subject_three_tier(F.col("has_urgent")))
+    mark = F.when(F.col("pages") > 1, F.format_string(" (%d/%d)", "page", "pages"))
+    ids = F.transform("items", lambda i: i["document_id"])
+    text = F.array_join(F.transform("items", lambda i: i["line"]), "\n")
+    return pages.join(totals, "email").select(
+        X.message_id(day, F.concat_ws("\u0001", "email", F.col("page").cast("string")), ids)
+        .alias("message_id"),
+        day.alias("as_of"), F.lit(sender).alias("sender"), "email", "page", "pages",
+        F.concat(subject, F.coalesce(mark, F.lit(""))).alias("subject"),
+        X.message_body(text).alias("body"), F.size("items").cast("long").alias("lines"),
+        ids.alias("document_ids"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect), run date 2024-06-01.  Message lines are in
 # ascending document id order, as the operators above write them.

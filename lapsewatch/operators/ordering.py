@@ -24,7 +24,7 @@ def _tagged(ordered: DataFrame) -> DataFrame:
 
 
 def with_global_position(df: DataFrame, order_cols: list[str | Column],
-                         name: str = "position") -> DataFrame:
+                         name: str = "position", dtype: str = "int") -> DataFrame:
     """Add ``name``: 1..n along ``order_cols`` over the whole frame.
 
     A plain ``row_number()`` over an unpartitioned window moves every row
@@ -47,12 +47,13 @@ def with_global_position(df: DataFrame, order_cols: list[str | Column],
             F.lit(0)).alias("_off"))
     index = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_off") + index + 1).cast("int"))
+            .withColumn(name, (F.col("_off") + index + 1).cast(dtype))
             .drop("_part", "_mid", "_off"))
 
 
 def with_group_position(df: DataFrame, group_cols: list[str],
-                        order_cols: list[str | Column], name: str = "position") -> DataFrame:
+                        order_cols: list[str | Column], name: str = "position",
+                        dtype: str = "int") -> DataFrame:
     """Add ``name``: 1..n within each group along ``order_cols``.
 
     A window partitioned by the group sends each group to one task, and one
@@ -65,7 +66,7 @@ def with_group_position(df: DataFrame, group_cols: list[str],
     skewed join partition of a hot group.
     """
     if not group_cols:
-        return with_global_position(df, order_cols, name)
+        return with_global_position(df, order_cols, name, dtype)
     keys = [F.col(c) for c in group_cols] + list(order_cols)
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = _tagged(ordered)
@@ -84,5 +85,5 @@ def with_group_position(df: DataFrame, group_cols: list[str],
                            "_first")
     cond = [indexed[c].eqNullSafe(firsts[f"_key{i}"]) for i, c in enumerate(group_cols)]
     return (indexed.join(firsts, cond)
-            .withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
+            .withColumn(name, (F.col("_g") - F.col("_first") + 1).cast(dtype))
             .select(*df.columns, name))

@@ -64,19 +64,15 @@ def check_foreign_keys(contacts: DataFrame, persons: DataFrame,
 def check_unique_documents(documents: DataFrame) -> DataFrame:
     """(person, type) pairs held by more than one document row.
 
-    Rows with a NULL in the pair are exempt; types compare exactly.  Groups
-    are counted first (combining on the map side) and only the violating
-    ones gather their ids.
+    Rows with a NULL in the pair are exempt; types compare exactly.
     """
     keyed = documents.filter(F.col("personal_id").isNotNull()
                              & F.col("document_type").isNotNull())
     key = ["personal_id", "document_type"]
-    dup = (keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("documents"))
-           .filter(F.col("documents") > 1))
-    ids = (keyed.join(dup.select(*key), key, "left_semi")
-           .groupBy(*key).agg(F.array_sort(F.collect_list("document_id")).alias("document_ids")))
-    return dup.join(ids, key).select(
-        *key, F.col("documents").cast("bigint").alias("documents"), "document_ids")
+    return (keyed.groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.array_sort(F.collect_list("document_id")).alias("document_ids"))
+            .filter(F.col("documents") > 1))
 
 
 def check_submissions(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import rules as R
-from lapsewatch.operators.selection import is_reject
+from lapsewatch.operators.selection import is_reject, unique_persons
 from lapsewatch.sources.schemas import DOCUMENT_COLUMNS
 
 
@@ -86,6 +86,31 @@ def delivered_alerts(due: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
         .select(*due.columns)
 
 
+def rearm_lost_alerts(documents: DataFrame, persons: DataFrame, contacts: DataFrame,
+                      receipts: DataFrame) -> DataFrame:
+    """Clear alert stamps whose message never arrived, so that the alert is sent again.
+
+    A stamp is lost when the receipts cover its day but none says that the
+    document's recipient got that day's message.  Documents without a recipient or
+    an address keep their stamp, as do those stamped on a day without receipts.
+    Applying it twice is the same as once.
+    """
+    recipients = unique_persons(persons).join(contacts, "household_contact_id").select(
+        "personal_id", "email")
+    stamp = F.col("as_of").alias("last_alert_sent")
+    # One row per calendar day, so broadcasting it is safe at any size.
+    covered = receipts.select(stamp).distinct().withColumn("_covered", F.lit(True))
+    arrived = receipts.filter("delivered").select(stamp, "email").distinct() \
+        .withColumn("_arrived", F.lit(True))
+    lost = F.col("_covered") & F.col("email").isNotNull() & F.col("_arrived").isNull()
+    cleared = {c: F.when(~F.coalesce(lost, F.lit(False)), F.col(c)).alias(c)
+               for c in ("last_alert_sent", "last_alert_type")}
+    return (documents.join(recipients, "personal_id", "left")
+            .join(F.broadcast(covered), "last_alert_sent", "left")
+            .join(arrived, ["last_alert_sent", "email"], "left")
+            .select(*[cleared.get(c, F.col(c)) for c in DOCUMENT_COLUMNS]))
+
+
 def undelivered_digests(due: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
     """Recipients with alerts due but no delivered receipt for the run date.
 
@@ -162,6 +187,21 @@ WHERE NOT coalesce(s.ok, FALSE)
 """
 
 
+REARM_LOST_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM staff_and_dep),
+r AS (SELECT p.personal_id, c.email FROM p JOIN household_contacts c
+      ON c.household_contact_id = p.household_contact_id),
+j AS (SELECT d.*, r.email IS NOT NULL
+               AND EXISTS (SELECT 1 FROM delivery_receipts x WHERE x.as_of = d.last_alert_sent)
+               AND NOT EXISTS (SELECT 1 FROM delivery_receipts x WHERE x.as_of = d.last_alert_sent
+                               AND x.email = r.email AND x.delivered) AS lost
+      FROM tracked_documents d LEFT JOIN r ON r.personal_id = d.personal_id)
+SELECT document_id, personal_id, document_type, expiration_date,
+       CASE WHEN NOT lost THEN last_alert_sent END AS last_alert_sent,
+       CASE WHEN NOT lost THEN last_alert_type END AS last_alert_type, expired
+FROM j
+"""
+
 MARK_EXPIRED_SQL = """
 SELECT document_id, personal_id, document_type, expiration_date, last_alert_sent,
        last_alert_type,

@@ -36,6 +36,7 @@ from lapsewatch.sources.commits import fresh as _fresh
 from lapsewatch.sources.schemas import DOCUMENT_COLUMNS, DOCUMENTS_TABLE
 
 DEFAULT_SENDER = "alerts@lapsewatch.example"
+PAGE_LINES = 50
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,12 @@ def alert_run(spark: SparkSession, tables: TB.Tables, as_of, folder: str, *,
     """Run one alert cycle and write its tables under ``folder``."""
     if stamp not in ("all", "delivered"):
         raise ValueError("stamp must be 'all' or 'delivered'")
-    staged = stage_due(tables, as_of, profile)
-    if staged.isEmpty():
+    if SEL.due_documents(tables.documents, as_of).isEmpty():
         return AlertRun(folder, wrote=False)
-    due_path = TB.write_table(staged, folder, "due_alerts")
+    due_path = TB.write_table(stage_due(tables, as_of, profile), folder, "due_alerts")
     due = spark.read.parquet(due_path)
+    if due.isEmpty():  # due documents without a recipient
+        return AlertRun(folder, wrote=False)
 
     groups = D.digest_groups(D.sendable(due.filter(~F.col("reject"))))
     outbox_path = TB.write_table(D.outbox(groups, as_of, sender, profile), folder, "outbox")
@@ -82,6 +84,19 @@ def alert_run(spark: SparkSession, tables: TB.Tables, as_of, folder: str, *,
     return AlertRun(folder, True, due_path, outbox_path, rejects_path, documents_path)
 
 
+def alert_outbox_pages(spark: SparkSession, tables: TB.Tables, as_of, folder: str, *,
+                       page_lines: int = PAGE_LINES, profile: str = R.FOUR_TIER,
+                       sender: str = DEFAULT_SENDER) -> str:
+    """Write the day's outbox as messages of bounded size; returns its path.
+
+    A shared mailbox with very many due documents gets several numbered messages,
+    which together hold every line that ``alert_run`` would send it.
+    """
+    due = stage_due(tables, as_of, profile).filter(~F.col("reject"))
+    pages = D.outbox_pages(D.sendable(due), as_of, sender, page_lines, profile)
+    return TB.write_table(pages, folder, "outbox")
+
+
 def confirm_deliveries(spark: SparkSession, tables: TB.Tables, run: AlertRun,
                        receipts: DataFrame, as_of, folder: str, *,
                        profile: str = R.FOUR_TIER) -> str:
@@ -157,6 +172,16 @@ def _days(start, end) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def _same_request(spark: SparkSession, base: str, request: tuple) -> None:
+    """Record what a run folder is for, or check that it is for the same."""
+    path = _committed(spark, base, "request")
+    if path is None:
+        spark.createDataFrame([request], "start date, end date, profile string").write.parquet(
+            _fresh(spark, base, "request"))
+    elif tuple(spark.read.parquet(path).first()) != request:
+        raise ValueError(f"{base} holds a backfill of other dates or another profile")
+
+
 def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: str, *,
                    profile: str = R.FOUR_TIER) -> tuple[str, str]:
     """Run the daily cycle for every day from ``start`` to ``end``.
@@ -173,12 +198,14 @@ def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: s
     map-only step (no shuffle): each day reads the previous day's written
     state and writes the new state with that day's alerts flagged, which
     also cuts the lineage.  Calling again with the same ``folder`` resumes
-    after the last day whose state was committed.  The final table is the
+    after the last day whose state was committed; a folder serves one date range
+    and profile, and others are refused.  The final table is the
     set-aside rows plus the last active state.
     """
     days = _days(start, end)
     horizon = days[-1] + dt.timedelta(days=R.FIRST_DAYS)
     base = f"{folder}/_state"
+    _same_request(spark, base, (days[0], days[-1], profile))
 
     static = _committed(spark, base, "static")
     active = _committed(spark, base, "day_0000")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import rules as R
@@ -154,3 +155,48 @@ def test_backfill_matches_day_loop_and_resumes(spark):
     assert alerts2 == alerts_path
     assert sorted(tuple(r) for r in spark.read.parquet(alerts2).collect()) == \
         sorted(tuple(r) for r in spark.read.parquet(alerts_path).collect())
+
+
+def test_backfill_goes_on_after_a_stop_midway(spark, monkeypatch):
+    t = FX.tables(spark)
+    start, end, folder = dt.date(2024, 6, 1), dt.date(2024, 6, 5), _folder(spark, "stopped")
+    fresh = AL._fresh
+
+    def stopping(session, base, name):
+        if name == "day_0003":
+            raise InterruptedError(name)
+        return fresh(session, base, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(AL, "_fresh", stopping)
+        with pytest.raises(InterruptedError):
+            AL.alert_backfill(spark, t, start, end, folder)
+    resumed = AL.alert_backfill(spark, t, start, end, folder)
+    whole = AL.alert_backfill(spark, t, start, end, _folder(spark, "whole"))
+    for got, want in zip(resumed, whole):
+        assert sorted(map(str, spark.read.parquet(got).collect())) == \
+            sorted(map(str, spark.read.parquet(want).collect()))
+    with pytest.raises(ValueError):
+        AL.alert_backfill(spark, t, start, end + dt.timedelta(days=1), folder)
+
+
+@pytest.mark.parametrize("page_lines", [1, 3, 50])
+def test_outbox_pages_hold_the_whole_outbox(spark, sf001, page_lines):
+    t = TB.scan_tables(spark, sf001)
+    run = AL.alert_run(spark, t, AS_OF, _folder(spark, "outbox"))
+    whole = {r.email: r for r in spark.read.parquet(run.outbox_path).collect()}
+    path = AL.alert_outbox_pages(spark, t, AS_OF, _folder(spark, "pages"), page_lines=page_lines)
+    pages = {}
+    for row in spark.read.parquet(path).orderBy("email", "page").collect():
+        pages.setdefault(row.email, []).append(row)
+    assert pages.keys() == whole.keys()
+    for email, parts in pages.items():
+        assert [i for p in parts for i in p.document_ids] == whole[email].document_ids
+        assert [p.page for p in parts] == list(range(1, parts[0].pages + 1))
+        assert all(p.lines == page_lines for p in parts[:-1])
+        if len(parts) == 1:
+            assert (parts[0].subject, parts[0].body) == (whole[email].subject, whole[email].body)
+        else:
+            assert parts[0].subject.endswith(f" (1/{len(parts)})")
+    ids = [p.message_id for parts in pages.values() for p in parts]
+    assert len(set(ids)) == len(ids)
