@@ -30,6 +30,8 @@ PIECES = regex.compile(
 LONG_SPACE = regex.compile(r"\s \s|^ | $")
 # Encoded words in a generation of a Python worker's memory; two take about 100 MB.
 CACHED_WORDS = 200_000
+# Documents whose tokens and decoded texts a worker holds before it hands them on.
+ROWS = 256
 
 
 def printable_bytes() -> dict[str, int]:
@@ -178,7 +180,7 @@ def encoding(spark: SparkSession, text: Column, definition: str) -> Column:
     @F.pandas_udf("token_ids array<int>, decoded_text string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = _loaded(shared.value)
-        for texts in batches:
+        for texts in (batch[i:i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):
             ids = [tokenizer.encode(t) for t in texts]
             yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded_text": pd.Series(
                 [tokenizer.decode(i.tolist()) for i in ids], dtype=object)})
