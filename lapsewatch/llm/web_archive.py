@@ -22,22 +22,50 @@ from pyspark.sql import DataFrame
 RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, "
            "date string, content_type string, source_digest string, block_digest string, "
            "content_length long, block string")
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|nav)\b"
-                    r".*?(?:</\1\s*>|\Z)", re.I | re.S)
+# A tag's name ends at white space, "/" or ">": <nav-menu> is not a <nav>.
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+                    r"|<title(?=[\s/>])(?:(?!<title[\s/>]).)*?</title\s*>"
+                    r"|<(?P<end>/?)(?P<name>noscript|template|nav)(?=[\s/>])[^>]*>", re.I | re.S)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|"
-                   r"blockquote|pre|hr|body)\b[^>]*>", re.I)
+                   r"blockquote|pre|hr|body)(?=[\s/>])[^>]*>", re.I)
 TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+TITLE = re.compile(r"<title(?=[\s/>])[^>]*>(.*?)</title\s*>", re.I | re.S)
+LINK = re.compile(r"""<a(?=[\s/])[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
 def digest(block: str) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block.encode()).digest()).decode()
 
 
+def without_unseen(html: str) -> str:
+    """``html`` with a blank for each script, style, comment, title, menu and template.
+
+    Scripts, styles and comments that are never closed run to the end of the
+    page; of other elements that are never closed, the content stays.
+    """
+    spans, opened = [], {"noscript": [], "template": [], "nav": []}
+    for found in UNSEEN.finditer(html):
+        if not found["name"]:
+            spans.append(found.span())
+        elif not found["end"]:
+            opened[found["name"].lower()].append(found.start())
+        elif starts := opened[found["name"].lower()]:
+            start = starts.pop()
+            spans.append((start, found.end()))
+            for inner in opened.values():  # what was opened inside ends here too
+                while inner and inner[-1] > start:
+                    inner.pop()
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        if start >= at:
+            parts.append(html[at:start])
+        at = max(at, end)
+    return " ".join([*parts, html[at:]])
+
+
 def visible_text(html: str) -> str:
     """Text outside scripts, styles, menus and comments, a line for each block element."""
-    text = unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", html).replace("\n", " "))))
+    text = unescape(TAG.sub("", BREAK.sub("\n", without_unseen(html).replace("\n", " "))))
     return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
 
 

@@ -4,7 +4,7 @@ import gzip
 import glob
 import json
 
-from lapsewatch.llm.web_archive import derivative_records, digest, visible_text, write_archive
+from lapsewatch.llm.web_archive import derivative_records, digest, metadata, visible_text, write_archive
 from lapsewatch.session import new_run_dir
 
 HTML = """<html><head><title>A &amp; B</title><script>var x="<p>";</script></head><body><nav>menu</nav>
@@ -17,6 +17,19 @@ def test_visible_text():
     assert visible_text("<!-- never closed <p>x") == "" and visible_text("<" * 20_000)
 
 
+def test_custom_and_unclosed_elements_keep_the_text():
+    article = "<p>All of the article.</p>"
+    for before in ("<nav-menu>x</nav-menu>", "<title-bar>x</title-bar>", "<nav>x", "<template>x", "<title>x",
+                   "<nav><noscript>y</nav>x"):
+        assert visible_text(before + article).split() == ["x", "All", "of", "the", "article."], before
+    assert visible_text("<nav>x" + article + "<nav>menu</nav>").endswith("All of the article.")
+    assert visible_text("<nav>a<nav>b</nav>c</nav>" + article) == "All of the article."
+    assert visible_text("<title>The <script> tag</title>" + article) == "All of the article."
+    assert visible_text(article + "<script>never closed <p>x") == "All of the article."
+    assert visible_text("<nav>" * 50_000 + "<title>" * 50_000) == ""
+    assert json.loads(metadata("<title-bar>x</title-bar><title>y</title>", ""))["title"] == "y"
+
+
 def test_records_refer_to_their_response(spark, tmp_path):
     rows = [("<urn:1>", "http://x.example/", "2024-06-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s: t", HTML, 1),
             (None, None, None, None, None, 2)]
