@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SIMILARITY = 0.8  # share of an item's words that a passage may not edit
+EDITED_PERCENT = 20  # of an item's words, at most, in a passage
 SHORTEST_ITEM = 5  # words; shorter items name no passage
 RECALL = 0.97
 STEPS_APART = 0.45  # share of steps that differ at the lowest similarity, measured
@@ -36,6 +36,11 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+def allowed_edits(words: int) -> int:
+    """Most word edits in a passage of an item with so many words, in whole numbers."""
+    return words * EDITED_PERCENT // 100
+
+
 def edits_within(item: list[int], text: list[int]) -> tuple[int, int]:
     """Fewest word edits between ``item`` and a run of ``text``, and the first such run's end.
 
@@ -117,7 +122,7 @@ class Benchmark:
             padded = np.concatenate([words, np.zeros(2 * size + 1, words.dtype)])
             # A passage within the limit holds this many of the item's words in this window.
             ends = np.minimum(np.arange(len(words)) + size, len(words))
-            enough = size - int((1 - SIMILARITY) * longest)
+            enough = size - allowed_edits(longest)
             starts = np.flatnonzero(known[ends] - known[:-1] >= enough)
             if not starts.size:
                 continue
@@ -143,7 +148,7 @@ class Benchmark:
         for start, item in np.unique(np.concatenate(pairs), axis=0).tolist() if pairs else []:
             text = int(np.searchsorted(bounds, start, "right")) - 1
             wanted = self.items[item]
-            allowed = int((1 - SIMILARITY) * len(wanted))
+            allowed = allowed_edits(len(wanted))
             if best.get((text, item), (1 << 30,))[0] == 0:
                 continue
             low = max(start - allowed, bounds[text])

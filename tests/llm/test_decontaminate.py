@@ -47,6 +47,15 @@ def test_recall_over_all_allowed_edits():
     assert benchmark.leaks(clean) == []
 
 
+def test_a_fifth_of_the_words_may_be_edited():
+    for size in (5, 10, 20, 50):
+        words = [f"w{i}" for i in range(size)]
+        benchmark = Benchmark([(1, " ".join(words))])
+        for edits in (size // 5, size // 5 + 1):
+            text = " ".join(words[:-edits] + ["new"] * edits)
+            assert benchmark.leaks([text]) == ([(0, 1, 0, edits)] if edits == size // 5 else []), (size, edits)
+
+
 def test_odd_rows(spark):
     item = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, item)],
