@@ -146,14 +146,22 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS,
     ``component_id`` is the smallest doc_id reachable over links of at most
     ``radius`` differing bits, the document's own included.  Null and empty
     texts have fingerprint zero and link like any other; repeated rows stay.
+    So do documents without an id: they link like any other, and their
+    ``component_id`` is null if no document of their group has an id.
     """
     prints = staged(docs.select("doc_id", fingerprints(docs["text"], width).alias("fingerprint")),
                     "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    # Fingerprints are the nodes, as some may have no document with an id.
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn(
+        "node", F.col("fingerprint"))
     roots = connected_components(near_links(nodes, radius))
-    # Written, so that the join shuffles both sides and Spark can split a very common fingerprint.
-    groups = staged(nodes.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")), "near-duplicates")
+    # Written, so that the joins shuffle both sides and Spark can split a very large group
+    # or a very common fingerprint.
+    rooted = staged(nodes.join(roots, "node", "left").select(
+        "fingerprint", "least", F.coalesce("root", "node").alias("root")), "fingerprint-roots")
+    least = staged(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "group-ids")
+    groups = staged(rooted.join(least, "root").select("fingerprint", "component_id"),
+                    "near-duplicates")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
