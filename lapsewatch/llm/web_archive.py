@@ -115,7 +115,8 @@ def archive_text(records: DataFrame) -> DataFrame:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fields = [("WARC-Type", "record_type"), ("WARC-Record-ID", "record_id"),
                   ("WARC-Refers-To", "refers_to"), ("WARC-Target-URI", "target_uri"),
-                  ("WARC-Date", "date"), ("WARC-Block-Digest", "block_digest"),
+                  ("WARC-Date", "date"), ("WARC-Refers-To-Payload-Digest", "source_digest"),
+                  ("WARC-Block-Digest", "block_digest"),
                   ("Content-Type", "content_type"), ("Content-Length", "content_length")]
         for rows in batches:
             yield pd.DataFrame({"value": ["\r\n".join(

@@ -52,5 +52,6 @@ def test_records_refer_to_their_response(spark, tmp_path):
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         size = int(fields["Content-Length"])
         assert fields["WARC-Refers-To"] == "<urn:1>" and digest(rest[:size].decode()) == fields["WARC-Block-Digest"]
+        assert fields["WARC-Refers-To-Payload-Digest"] == digest(HTML)
         assert rest[size:size + 4] == b"\r\n\r\n"
         data = rest[size + 4:]
