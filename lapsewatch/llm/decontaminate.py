@@ -17,7 +17,8 @@ from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDITED_PERCENT = 20  # of an item's words, at most, in a passage
@@ -163,6 +164,16 @@ class Benchmark:
         return [(text, item, first, edits) for (text, item), (edits, first) in best.items()]
 
 
+def _item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items in blocks of bounded size, one text for each item_id."""
+    items = benchmark.dropna(subset=["item_id"]).groupBy("item_id").agg(F.min("text").alias("text"))
+    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            [tuple(r) for r in part.orderBy("item_id").collect()])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, edits``: each item's closest passage in each document.
 
@@ -171,14 +182,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts and items shorter than five words match nothing; rows without an
     item_id are left out, and of rows that repeat one, the smallest text counts.
     """
-    spark = docs.sparkSession
-    items = benchmark.dropna(subset=["item_id"]).groupBy("item_id").agg(F.min("text").alias("text"))
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    found = spark.createDataFrame([], LEAKS)
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast([tuple(r) for r in part.orderBy("item_id").collect()])
-
+    found = docs.sparkSession.createDataFrame([], LEAKS)
+    for shared in _item_blocks(benchmark):
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             wanted = Benchmark(shared.value)
             for rows in batches:
@@ -193,6 +198,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def _clean(text: Column, shared: Broadcast) -> Column:
+    @F.pandas_udf("boolean")
+    def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        wanted = Benchmark(shared.value)
+        for texts in batches:
+            clean = np.ones(len(texts), bool)
+            for start in range(0, len(texts), 500):
+                for leak in wanted.leaks(list(texts.iloc[start:start + 500])):
+                    clean[start + leak[0]] = False
+            yield pd.Series(clean)
+
+    return column(text)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage, whatever their doc_id."""
+    for shared in _item_blocks(benchmark):
+        docs = docs.where(_clean(docs["text"], shared))
+    return docs
+
+
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage found in the documents."""
     return benchmark_leaks(spark.read.parquet(f"{tables_dir}/documents.parquet"),

@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import drop_benchmark_leaks
 from lapsewatch.llm.decontaminate import Benchmark, benchmark_leaks, edits_within
 
 
@@ -66,3 +67,12 @@ def test_odd_rows(spark):
     assert rows == [(1, 1, 3, 0), (4, 1, 0, 0), (4, 1, 0, 0)]
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_leaking_documents_without_an_id_are_dropped(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"a {item}"), (None, "clean"), (None, None), (1, item), (2, "clean")],
+                                 "doc_id long, text string")
+    rows = {tuple(r) for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()}
+    assert rows == {(None, "clean"), (None, None), (2, "clean")}
