@@ -30,6 +30,16 @@ def fold(col: Column) -> Column:
     return F.lower(strip_ws(col))
 
 
+def same_text(col: Column) -> Column:
+    """``fold`` with each run of white space as one space."""
+    return F.regexp_replace(fold(col), r"\s+", " ")
+
+
+def utc_day(timestamp: Column) -> Column:
+    """The day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
+
+
 def parse_form_date(col: Column) -> Column:
     """A typed date as DATE when it is a real ``YYYY-MM-DD`` day, else NULL.
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.text import fold, is_blank, strip_ws
+from lapsewatch.functions.text import fold, is_blank, same_text, strip_ws, utc_day
 from lapsewatch.operators import intake as IN
 from lapsewatch.operators import quality as Q
 from lapsewatch.operators.selection import unique_persons
@@ -18,10 +18,6 @@ def valid_lines(raw_lines: DataFrame) -> DataFrame:
         Q.check_submissions(raw_lines), ["submission_id", "line_no"], "left_anti")
 
 
-def _same_text(col: Column) -> Column:
-    return F.regexp_replace(fold(col), r"\s+", " ")
-
-
 def new_household_moves(contacts: DataFrame, persons: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Known people whose latest form line names a household that isn't on file.
 
@@ -33,11 +29,11 @@ def new_household_moves(contacts: DataFrame, persons: DataFrame, raw_lines: Data
         "personal_id", "name", F.col("household_contact_id").alias("old_household_contact_id"))
     named = valid_lines(raw_lines).filter(F.col("personal_id").isNotNull())
     last = IN.latest(named, ["personal_id"], {
-        "_cid": F.col("household_contact_id"), "email": _same_text(F.col("contact_email")),
-        "contact_name": strip_ws(F.col("contact_name")), "_nm": _same_text(F.col("contact_name"))})
+        "_cid": F.col("household_contact_id"), "email": same_text(F.col("contact_email")),
+        "contact_name": strip_ws(F.col("contact_name")), "_nm": same_text(F.col("contact_name"))})
     fresh = (last.filter(F.col("_cid").isNull()).join(known, "personal_id")
-             .join(contacts.select(_same_text(F.col("email")).alias("email")), "email", "left_anti")
-             .join(contacts.select(_same_text(F.col("name")).alias("_nm")), "_nm", "left_anti"))
+             .join(contacts.select(same_text(F.col("email")).alias("email")), "email", "left_anti")
+             .join(contacts.select(same_text(F.col("name")).alias("_nm")), "_nm", "left_anti"))
     ids = IN.assign_ids(fresh.groupBy("email").agg(F.max("contact_name").alias("contact_name")),
                         ["email"], IN.max_id(contacts, "household_contact_id"),
                         "household_contact_id")
@@ -73,7 +69,7 @@ def renewal_timing(raw_lines: DataFrame) -> DataFrame:
         "submission_id", "line_no", "submitted_at", "expiration_date",
         *[fold(F.col(c)).alias(k) for k, c in keys.items()])
     history = Window.partitionBy(*keys).orderBy("submission_id", "line_no")
-    left = F.datediff("_before", F.to_date("submitted_at"))
+    left = F.datediff("_before", utc_day(F.col("submitted_at")))
     window = (F.when(left < 0, "expired").when(left <= 30, "30").when(left <= 60, "60")
               .when(left <= 90, "90").otherwise("early"))
     return (lines.withColumn("_before", F.lag("expiration_date").over(history))

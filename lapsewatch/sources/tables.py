@@ -79,13 +79,20 @@ def scan_tables(spark: SparkSession, folder: str) -> Tables:
                   scan_documents(spark, folder))
 
 
-def read_raw_submissions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read intake form lines as landed, with the one declared schema."""
+def read_raw_submissions(spark: SparkSession, path: str, fmt: str = "parquet", *,
+                         line_breaks: bool = True) -> DataFrame:
+    """Read intake form lines as landed, with the one declared schema.
+
+    CSV fields are quoted with ``"``, doubled inside a field; an empty field is null and
+    a quoted empty one is blank.  Fields may hold line breaks; without them, say so
+    (``line_breaks=False``), and Spark splits large files over tasks.
+    """
     reader = spark.read.schema(S.SUBMISSIONS)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("multiLine", True).csv(path)
+        return (reader.option("header", True).option("multiLine", line_breaks).option("escape", '"')
+                .option("nullValue", "\0").option("emptyValue", "").csv(path))
     if fmt == "json":
         return reader.json(path)
     raise ValueError(f"unsupported landing format: {fmt}")

@@ -14,6 +14,15 @@ def test_renewal_timing(spark, request, scale):
     assert assert_same(jobs.renewal_timing(spark, folder), duck(folder), HH.RENEWAL_TIMING_SQL) > 0
 
 
+def test_renewal_timing_counts_days_in_utc(spark, odd):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same(jobs.renewal_timing(spark, odd), duck(odd), HH.RENEWAL_TIMING_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_moves(spark, request, scale):
     folder = request.getfixturevalue(scale)
