@@ -19,12 +19,15 @@ from lapsewatch.operators import digest as D
 from lapsewatch.operators import intake as IN
 from lapsewatch.operators import lookup as LK
 from lapsewatch.operators import quality as Q
+from lapsewatch.operators import recipients as RC
 from lapsewatch.operators import selection as SEL
+from lapsewatch.operators import similar as SM
 from lapsewatch.operators import state as ST
 from lapsewatch.plans import alerts as AL
 from lapsewatch.plans import constraints as CO
 from lapsewatch.plans import households as HH
 from lapsewatch.plans import intake as PI
+from lapsewatch.plans import merging as MG
 from lapsewatch.plans import review as RV
 from lapsewatch.session import new_run_dir
 from lapsewatch.sources import tables as TB
@@ -164,6 +167,13 @@ def rearm_lost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
                        sort_by=["expiration_date"])
 
 
+def alert_recipient_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's last alert went, and the household's address by now."""
+    t = _tables(spark, tables_dir)
+    return RC.alert_recipient_history(t.documents, t.persons, t.contacts,
+                                      _valid_lines(spark, tables_dir), TB.scan_receipts(spark, tables_dir))
+
+
 def delivered_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.delivered_alerts(_due(spark, tables_dir),
                                TB.scan_receipts(spark, tables_dir), AS_OF)
@@ -268,6 +278,12 @@ def match_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
                              _raw_submissions(spark, tables_dir))
 
 
+def match_similar_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored contacts whose name or email is one typing error from a submitted one."""
+    return SM.match_similar_contacts(TB.scan_contacts(spark, tables_dir),
+                                     _raw_submissions(spark, tables_dir))
+
+
 def match_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return LK.match_persons(t.contacts, t.persons, _raw_submissions(spark, tables_dir))
@@ -397,3 +413,9 @@ def move_to_new_household(spark: SparkSession, tables_dir: str) -> DataFrame:
 def renewal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long before expiry households renew each kind of document."""
     return HH.renewal_timing(_raw_submissions(spark, tables_dir))
+
+
+def merge_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge stored duplicate households; returns each record's household."""
+    return MG.merge_households(_tables(spark, tables_dir), _raw_submissions(spark, tables_dir),
+                               new_run_dir(spark, "merge_households"))
