@@ -115,6 +115,19 @@ def is_due(as_of) -> Column:
             & (due_urgent(as_of) | due_60(as_of) | due_90(as_of)))
 
 
+def window_due(days: Column, day: Column, sent: Column, last: Column) -> Column:
+    """The window a document is due in on ``day``, else NULL; ``days`` are those left then.
+
+    The same rule as ``is_due`` for a day and an alert state that are columns
+    themselves, such as those of a fold over many days.
+    """
+    rested = sent.isNull() | (sent <= F.date_sub(day, COOLDOWN_DAYS))
+    due = (F.when(days <= URGENT_DAYS, rested)
+           .when(days <= SECOND_DAYS, last.isNull() | (last == FIRST_DAYS))
+           .when(days <= FIRST_DAYS, last.isNull()))
+    return F.when(due, alert_window(days))
+
+
 def alert_window(days: Column) -> Column:
     """'expired', '30', '60' or '90' from a days-left column."""
     return (F.when(days < 0, F.lit("expired"))

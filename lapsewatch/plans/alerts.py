@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import rules as R
@@ -37,6 +37,7 @@ from lapsewatch.sources.schemas import DOCUMENT_COLUMNS, DOCUMENTS_TABLE
 
 DEFAULT_SENDER = "alerts@lapsewatch.example"
 PAGE_LINES = 50
+DAYS_AT_ONCE = 7  # days that a backfill runs through before it writes its state
 
 
 @dataclass(frozen=True)
@@ -182,6 +183,23 @@ def _same_request(spark: SparkSession, base: str, request: tuple) -> None:
         raise ValueError(f"{base} holds a backfill of other dates or another profile")
 
 
+def _after(days: list[dt.date], profile: str) -> Column:
+    """Alert state of a document after the given days, with the alerts sent on them."""
+    def run(state: Column, day: Column) -> Column:
+        left = F.datediff("expiration_date", day)
+        window = R.window_due(left, day, state.sent, state.type)
+        past = (left < 0) & F.lit(profile == R.FOUR_TIER)
+        return F.when(window.isNull(), state).otherwise(F.struct(
+            day.alias("sent"), F.when(past, state.type).otherwise(R.alert_type(left)).alias("type"),
+            (past | state.expired).alias("expired"),
+            F.array_append(state.alerts, F.struct(day.alias("run_date"), window.alias("tier"))).alias("alerts")))
+
+    none = F.array().cast("array<struct<run_date: date, tier: string>>")
+    before = F.struct(F.col("last_alert_sent").alias("sent"), F.col("last_alert_type").alias("type"),
+                      "expired", none.alias("alerts"))
+    return F.aggregate(F.array(*map(F.lit, days)), before, run)
+
+
 def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: str, *,
                    profile: str = R.FOUR_TIER) -> tuple[str, str]:
     """Run the daily cycle for every day from ``start`` to ``end``.
@@ -193,14 +211,14 @@ def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: s
     Plan: who receives a document's alerts does not change during the
     backfill, so the joins to people and contacts run once.  Documents that
     cannot be alerted (no recipient, or a reject) or that expire after
-    ``end + 90`` days never change and are set aside.  The rest -- the
-    *active* rows, carrying their recipient -- advance one day at a time by a
-    map-only step (no shuffle): each day reads the previous day's written
-    state and writes the new state with that day's alerts flagged, which
-    also cuts the lineage.  Calling again with the same ``folder`` resumes
-    after the last day whose state was committed; a folder serves one date range
-    and profile, and others are refused.  The final table is the
-    set-aside rows plus the last active state.
+    ``end + 90`` days never change and are set aside.  What is sent for one of
+    the rest -- the *active* rows, carrying their recipient -- depends on
+    nothing but its own row, so a fold inside the row runs it through a week of
+    days at once (no shuffle).  Each week reads the written state of the one
+    before and writes its own with the alerts sent, which also cuts the lineage.
+    Calling again with the same ``folder`` resumes after the last week whose
+    state was committed; a folder serves one date range and profile, and others
+    are refused.  The final table is the set-aside rows plus the last active state.
     """
     days = _days(start, end)
     horizon = days[-1] + dt.timedelta(days=R.FIRST_DAYS)
@@ -208,7 +226,7 @@ def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: s
     _same_request(spark, base, (days[0], days[-1], profile))
 
     static = _committed(spark, base, "static")
-    active = _committed(spark, base, "day_0000")
+    active = _committed(spark, base, "active")
     if static is None or active is None:
         attached = SEL.attach_recipients(tables.documents, tables.persons, tables.contacts)
         recipients = attached.select(
@@ -222,37 +240,29 @@ def alert_backfill(spark: SparkSession, tables: TB.Tables, start, end, folder: s
             static = _fresh(spark, base, "static")
             docs.filter(~live).select(*DOCUMENT_COLUMNS).write.parquet(static)
         if active is None:
-            active = _fresh(spark, base, "day_0000")
-            (docs.filter(live).select(*DOCUMENT_COLUMNS, "email")
-             .withColumn("tier", F.lit(None).cast("string"))
-             .write.parquet(active))
-
-    day_paths = []
-    for i, day in enumerate(days, start=1):
-        name = f"day_{i:04d}"
+            active = _fresh(spark, base, "active")
+            docs.filter(live).select(*DOCUMENT_COLUMNS, "email").write.parquet(active)
+
+    weeks = []
+    for first in range(0, len(days), DAYS_AT_ONCE):
+        name = f"from_day_{first + 1:04d}"
         path = _committed(spark, base, name)
         if path is None:
             path = _fresh(spark, base, name)
-            state = spark.read.parquet(active)
-            due = R.is_due(day)
-            days_left = R.days_left(day)
-            new = ST.stamp_columns(days_left, day, profile, due)
-            (state.select(*[new[c].alias(c) if c in new else F.col(c)
-                            for c in DOCUMENT_COLUMNS], "email",
-                          F.when(due, R.alert_window(days_left)).alias("tier"))
+            state = spark.read.parquet(active).withColumn(
+                "_after", _after(days[first:first + DAYS_AT_ONCE], profile))
+            new = {"last_alert_sent": "sent", "last_alert_type": "type", "expired": "expired"}
+            (state.select(*[F.col(f"_after.{new[c]}").alias(c) if c in new else F.col(c)
+                            for c in DOCUMENT_COLUMNS], "email", "_after.alerts")
              .write.parquet(path))
-        day_paths.append((day, path))
+        weeks.append(path)
         active = path
 
-    alerts_df = None
-    for day, path in day_paths:
-        part = (spark.read.parquet(path).filter(F.col("tier").isNotNull())
-                .select(F.lit(day).alias("run_date"), "document_id", "tier", "email"))
-        alerts_df = part if alerts_df is None else alerts_df.unionByName(part)
     alerts_path = _committed(spark, folder, "alerts")
     if alerts_path is None:
         alerts_path = _fresh(spark, folder, "alerts")
-        alerts_df.write.parquet(alerts_path)
+        (spark.read.parquet(*weeks).select("document_id", "email", F.inline("alerts"))
+         .select("run_date", "document_id", "tier", "email").write.parquet(alerts_path))
     documents_path = _committed(spark, folder, DOCUMENTS_TABLE)
     if documents_path is None:
         documents_path = _fresh(spark, folder, DOCUMENTS_TABLE)

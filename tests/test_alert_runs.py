@@ -114,29 +114,30 @@ def test_delivered_stamps_only_delivered(spark):
     assert {104, 105, 106} <= {r.document_id for r in nxt.collect()}
 
 
-def _brute_backfill(spark, t, days):
+def _brute_backfill(spark, t, days, profile):
     """Day loop of due_alerts and stamp_alerts on the full tables."""
     docs = t.documents
     out = []
     for day in days:
-        due = ST.stampable(SEL.due_alerts(docs, t.persons, t.contacts, day))
+        due = ST.stampable(SEL.due_alerts(docs, t.persons, t.contacts, day, profile))
         rows = due.select("document_id", "email", R.alert_window(F.col("days_left"))
                           .alias("tier")).collect()
         out += [(day, r.document_id, r.tier, r.email) for r in rows]
-        docs = spark.createDataFrame(ST.stamp_alerts(docs, due, day).collect(), docs.schema)
+        docs = spark.createDataFrame(ST.stamp_alerts(docs, due, day, profile).collect(), docs.schema)
     return sorted(out), sorted(tuple(r) for r in docs.collect())
 
 
-def test_backfill_matches_day_loop_and_resumes(spark):
+@pytest.mark.parametrize("profile", R.PROFILES)
+def test_backfill_matches_day_loop_and_resumes(spark, profile):
     docs = FX.DOCUMENTS + [(111, 20, "Work Permit", dt.date(2024, 8, 20), None, None, None),
                            (112, 30, "Visa", dt.date(2024, 9, 5), None, None, False),
                            (113, 40, None, dt.date(2024, 6, 3), None, None, False)]
     t = FX.tables(spark, documents=docs)
-    start, end = dt.date(2024, 6, 1), dt.date(2024, 6, 20)
-    days = [start + dt.timedelta(days=i) for i in range(20)]
-    want_alerts, want_docs = _brute_backfill(spark, t, days)
+    days = [dt.date(2024, 6, 1) + dt.timedelta(days=i) for i in range(20 if profile == R.FOUR_TIER else 9)]
+    start, end = days[0], days[-1]
+    want_alerts, want_docs = _brute_backfill(spark, t, days, profile)
     folder = _folder(spark, "backfill")
-    alerts_path, docs_path = AL.alert_backfill(spark, t, start, end, folder)
+    alerts_path, docs_path = AL.alert_backfill(spark, t, start, end, folder, profile=profile)
     got = sorted((r.run_date, r.document_id, r.tier, r.email)
                  for r in spark.read.parquet(alerts_path).collect())
     assert got == want_alerts
@@ -151,7 +152,7 @@ def test_backfill_matches_day_loop_and_resumes(spark):
         else:
             assert all((b - a).days >= 7 for a, b in zip(seen, seen[1:]))
     # a second call on the same folder resumes from committed days
-    alerts2, _ = AL.alert_backfill(spark, t, start, end, folder)
+    alerts2, _ = AL.alert_backfill(spark, t, start, end, folder, profile=profile)
     assert alerts2 == alerts_path
     assert sorted(tuple(r) for r in spark.read.parquet(alerts2).collect()) == \
         sorted(tuple(r) for r in spark.read.parquet(alerts_path).collect())
@@ -159,11 +160,11 @@ def test_backfill_matches_day_loop_and_resumes(spark):
 
 def test_backfill_goes_on_after_a_stop_midway(spark, monkeypatch):
     t = FX.tables(spark)
-    start, end, folder = dt.date(2024, 6, 1), dt.date(2024, 6, 5), _folder(spark, "stopped")
+    start, end, folder = dt.date(2024, 6, 1), dt.date(2024, 6, 18), _folder(spark, "stopped")
     fresh = AL._fresh
 
     def stopping(session, base, name):
-        if name == "day_0003":
+        if name == "from_day_0008":
             raise InterruptedError(name)
         return fresh(session, base, name)
 
