@@ -134,11 +134,14 @@ def training_rows(docs: DataFrame, labels: DataFrame, categories: list[str],
                   most: int = TRAINING_ROWS) -> DataFrame:
     """At most ``most`` labelled documents, picked by a hash of their id.
 
-    Labels are cut to the sample first, so that only its texts travel.
+    Labels are cut to the sample first, so that only its texts travel.  Of labels that
+    repeat an id the highest marks count, of documents that do the smallest text.
     """
-    picked = (labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
+    picked = (labels.select("doc_id", *categories).dropna()
+              .groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+            .groupBy("doc_id", *categories).agg(F.min("text").alias("text")))
 
 
 def category_probabilities(text: Column, chain: Chain, categories: list[str]) -> Column:
@@ -153,8 +156,8 @@ def category_probabilities(text: Column, chain: Chain, categories: list[str]) ->
     return column(text)
 
 
-def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``toxicity``: the probabilities of low quality and of toxic text.
+def scored(docs: DataFrame, labels: DataFrame, name: str = "toxicity") -> DataFrame:
+    """``docs`` with the column ``name``: the probabilities of low quality and of toxic text.
 
     Low quality comes first: junk looks unlike prose, and the toxicity model
     must not mistake one for the other.  Without labelled rows nothing is known
@@ -165,9 +168,9 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = training_rows(docs, marks, categories).orderBy("doc_id").toPandas()
     if sample.empty:
         zero = F.struct(*[F.lit(0.0).alias(c) for c in categories])
-        return docs.withColumn("toxicity", zero)
+        return docs.withColumn(name, zero)
     chain = fit_chain(list(sample.text), sample[categories].to_numpy())
-    return docs.withColumn("toxicity", category_probabilities(docs["text"], chain, categories))
+    return docs.withColumn(name, category_probabilities(docs["text"], chain, categories))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
