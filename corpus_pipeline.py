@@ -16,8 +16,9 @@ from lapsewatch.llm.staging import staged
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity chain doesn't reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return (toxicity.scored(docs, labels)
-            .where(F.col("toxicity.toxic") < toxicity.REJECTED).select(docs.columns))
+    name = "toxicity" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return (toxicity.scored(docs, labels, name)
+            .where(F.col(name).toxic < toxicity.REJECTED).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
