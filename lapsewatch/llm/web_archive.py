@@ -18,18 +18,17 @@ from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, "
            "date string, content_type string, source_digest string, block_digest string, "
            "content_length long, block string")
 # A tag's name ends at white space, "/" or ">": <nav-menu> is not a <nav>.
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-                    r"|<title(?=[\s/>])(?:(?!<title[\s/>]).)*?</title\s*>"
-                    r"|<(?P<end>/?)(?P<name>noscript|template|nav)(?=[\s/>])[^>]*>", re.I | re.S)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|"
-                   r"blockquote|pre|hr|body)(?=[\s/>])[^>]*>", re.I)
-TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
-TITLE = re.compile(r"<title(?=[\s/>])[^>]*>(.*?)</title\s*>", re.I | re.S)
+TAG = re.compile(r"<!--|<(?P<end>/?)(?:(?P<name>[a-z]+[1-6]?)(?=[\s/>])|[a-z!])", re.I)
+LINE = {"p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table", "article",
+        "section", "header", "footer", "blockquote", "pre", "hr", "body"}
+CODE, UNSEEN = ("script", "style"), ("noscript", "template", "nav")
+CODE_OR_COMMENT = re.compile(r"<!--|<(?:script|style)(?=[\s/>])", re.I)
 LINK = re.compile(r"""<a(?=[\s/])[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
@@ -37,76 +36,116 @@ def digest(block: str) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block.encode()).digest()).decode()
 
 
-def without_unseen(html: str) -> str:
-    """``html`` with a blank for each script, style, comment, title, menu and template.
+class _Next:
+    """The first match at or after a place; places only move forward, so each is sought once."""
 
-    Scripts, styles and comments that are never closed run to the end of the
-    page; of other elements that are never closed, the content stays.
+    def __init__(self, pattern: str, html: str):
+        self.pattern, self.html, self.span = re.compile(pattern, re.I), html, (-1, -1)
+
+    def __call__(self, place: int) -> tuple[int, int]:
+        if self.span[0] < place:
+            found = self.pattern.search(self.html, place)
+            self.span = found.span() if found else (len(self.html) + 1,) * 2
+        return self.span
+
+
+class Page:
+    """Text, title and links of a page, read in one pass over its tags.
+
+    Scripts, styles and comments that are never closed run to the end of the page;
+    of titles, menus and templates that are never closed, the content stays.
     """
-    spans, opened = [], {"noscript": [], "template": [], "nav": []}
-    for found in UNSEEN.finditer(html):
-        if not found["name"]:
-            spans.append(found.span())
-        elif not found["end"]:
-            opened[found["name"].lower()].append(found.start())
-        elif starts := opened[found["name"].lower()]:
-            start = starts.pop()
-            spans.append((start, found.end()))
-            for inner in opened.values():  # what was opened inside ends here too
-                while inner and inner[-1] > start:
-                    inner.pop()
-    parts, at = [], 0
-    for start, end in sorted(spans):
-        if start >= at:
-            parts.append(html[at:start])
-        at = max(at, end)
-    return " ".join([*parts, html[at:]])
+
+    def __init__(self, html: str):
+        self.html, self.title, self.links = html, None, []
+        self.parts: list[tuple[int, int, str]] = []  # start, end, and what the text has instead
+        opened: dict[str, list[int]] = {name: [] for name in UNSEEN}
+        closing = {name: _Next(rf"</{name}\s*>", html) for name in (*CODE, "title")}
+        closing["!"], title, bracket = _Next("-->", html), _Next(r"<title(?=[\s/>])", html), _Next(">", html)
+        at = 0
+        while tag := TAG.search(html, at):
+            start, name = tag.start(), (tag["name"] or "").lower()
+            if bracket(start)[0] > len(html):  # nothing closes any more
+                if rest := CODE_OR_COMMENT.search(html, start):
+                    self.parts.append((rest.start(), len(html), " "))
+                break
+            at, text = bracket(start)[1], "\n" if name in LINE else ""
+            if tag[0] == "<!--" or name in CODE and not tag["end"]:
+                at, text = min(closing[name or "!"](tag.end())[1], len(html)), " "
+            elif name == "title" and not tag["end"]:
+                end = closing[name](at)
+                if end[1] <= len(html) and title(start + 1)[0] > end[0]:
+                    self.title = self.title or " ".join(unescape(html[at:end[0]]).split())
+                    at, text = end[1], " "
+            elif name == "a" and (link := LINK.match(html, start)):
+                self.links.append(unescape("".join(g or "" for g in link.groups())))
+            elif name in UNSEEN and not tag["end"]:
+                opened[name].append(start)
+            elif name in UNSEEN and opened[name]:
+                first = opened[name].pop()
+                self.parts.append((first, at, " "))
+                for inner in opened.values():  # what was opened inside ends here too
+                    while inner and inner[-1] > first:
+                        inner.pop()
+            self.parts.append((start, at, text))
+
+    def text(self) -> str:
+        """What a reader sees, a line for each block element."""
+        seen, at = [], 0
+        for start, end, instead in sorted(self.parts, key=lambda part: (part[0], -part[1])):
+            if start >= at:
+                seen += self.html[at:start].replace("\n", " "), instead
+                at = end
+        seen.append(self.html[at:].replace("\n", " "))
+        lines = unescape("".join(seen)).split("\n")
+        return "\n".join(line for part in lines if (line := " ".join(part.split())))
 
 
 def visible_text(html: str) -> str:
     """Text outside scripts, styles, menus and comments, a line for each block element."""
-    text = unescape(TAG.sub("", BREAK.sub("\n", without_unseen(html).replace("\n", " "))))
-    return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
+    return Page(html).text()
 
 
-def metadata(html: str, headers: str) -> str:
+def metadata(page: Page, headers: str) -> str:
     """The response's status line, headers, title and links in order, as JSON."""
     status, *lines = headers.splitlines() or [""]
-    title = TITLE.search(html)
     return json.dumps({
         "status": status,
         "headers": [[name.strip(), value.strip()] for name, colon, value
                     in (line.partition(":") for line in lines) if colon],
-        "title": " ".join(unescape(title[1]).split()) if title else None,
-        "links": [unescape("".join(groups)) for groups in LINK.findall(html)],
+        "title": page.title, "links": page.links,
     }, ensure_ascii=False)
 
 
 def derivative_records(responses: DataFrame) -> DataFrame:
     """Two RECORDS rows for each row of ``responses``.
 
-    Needs the columns ``record_id, target_uri, date, headers, html``; others are
-    ignored.  Record ids follow from the response's id and the record's type, so
-    a repeated run gives the same ids.  Null headers or html count as empty, a
-    null record id refers to nothing, and repeated responses give repeated rows.
+    Needs the columns ``record_id, target_uri, date, headers, html``.  A column
+    ``payload_digest`` gives the stored response's own digest; where it is absent or
+    null, one of the html is made.  Other columns are ignored.  Record ids follow from
+    the response's id and the record's type, so a repeated run gives the same ids; a
+    response without an id is known by its address, date and digest.  Null headers or
+    html count as empty, and repeated responses give repeated rows.
     """
     names = [part.split()[0] for part in RECORDS.split(", ")]
+    stored = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for source, uri, date, headers, html in rows.itertuples(index=False, name=None):
-                html = html or ""
+            for source, uri, date, headers, html, payload in rows.itertuples(index=False, name=None):
+                page, payload = Page(html or ""), payload or digest(html or "")
+                known = f"{source} {uri}" if source else f"{source} {uri} {date} {payload}"
                 for kind, content_type, block in (
-                        ("metadata", "application/json", metadata(html, headers or "")),
-                        ("conversion", "text/plain", visible_text(html))):
-                    own = uuid.uuid5(uuid.NAMESPACE_URL, f"{kind} {source} {uri}").urn
-                    out.append((f"<{own}>", kind, source, uri, date, content_type, digest(html),
+                        ("metadata", "application/json", metadata(page, headers or "")),
+                        ("conversion", "text/plain", page.text())):
+                    own = uuid.uuid5(uuid.NAMESPACE_URL, f"{kind} {known}").urn
+                    out.append((f"<{own}>", kind, source, uri, date, content_type, payload,
                                 digest(block), len(block.encode()), block))
             yield pd.DataFrame(out, columns=names)
 
-    return responses.select("record_id", "target_uri", "date", "headers", "html").mapInPandas(
-        convert, RECORDS)
+    return responses.select("record_id", "target_uri", "date", "headers", "html",
+                            stored.cast("string").alias("payload_digest")).mapInPandas(convert, RECORDS)
 
 
 def archive_text(records: DataFrame) -> DataFrame:

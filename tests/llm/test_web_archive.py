@@ -3,8 +3,11 @@
 import gzip
 import glob
 import json
+import os
+import time
+from html.parser import HTMLParser
 
-from lapsewatch.llm.web_archive import derivative_records, digest, metadata, visible_text, write_archive
+from lapsewatch.llm.web_archive import Page, derivative_records, digest, visible_text, write_archive
 from lapsewatch.session import new_run_dir
 
 HTML = """<html><head><title>A &amp; B</title><script>var x="<p>";</script></head><body><nav>menu</nav>
@@ -27,7 +30,45 @@ def test_custom_and_unclosed_elements_keep_the_text():
     assert visible_text("<title>The <script> tag</title>" + article) == "All of the article."
     assert visible_text(article + "<script>never closed <p>x") == "All of the article."
     assert visible_text("<nav>" * 50_000 + "<title>" * 50_000) == ""
-    assert json.loads(metadata("<title-bar>x</title-bar><title>y</title>", ""))["title"] == "y"
+    assert Page("<title-bar>x</title-bar><title>y</title>").title == "y"
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    # Made-up pages: megabytes of tags that never close, with and without a last bracket.
+    for tag in ("<a ", "<title ", "<title>", "<nav ", "<nav>", "<p ", "<a href=", "<a<", "</nav>", "<!--", "< ",
+                "<script ", "</title ", "<a href='", "<!-- -->", "<title></nav>"):
+        for end in ("", ">", "</title>"):
+            start = time.process_time()
+            visible_text(tag * (1_000_000 // len(tag)) + end)
+            assert time.process_time() - start < 10, tag
+
+
+class Reader(HTMLParser):
+    """Text by the standard library's parser, without menus, code and titles."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.hidden, self.seen = [], []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style", "title", "nav", "noscript", "template"):
+            self.hidden.append(tag)
+
+    def handle_endtag(self, tag):
+        if tag in self.hidden:
+            self.hidden.remove(tag)
+
+    def handle_data(self, data):
+        if not self.hidden:
+            self.seen.append(data)
+
+
+def test_pages_read_as_by_the_standard_parser(spark):
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")).collect()
+    for page in pages:
+        assert "".join(visible_text(page.html).split()) == "".join("".join(Reader(page.html).seen).split())
 
 
 def test_records_refer_to_their_response(spark, tmp_path):
@@ -55,3 +96,13 @@ def test_records_refer_to_their_response(spark, tmp_path):
         assert fields["WARC-Refers-To-Payload-Digest"] == digest(HTML)
         assert rest[size:size + 4] == b"\r\n\r\n"
         data = rest[size + 4:]
+
+
+def test_digests_are_kept_and_unnamed_responses_told_apart(spark):
+    responses = spark.createDataFrame(
+        [(None, None, None, None, "<p>a", "sha1:OWN"), (None, None, None, None, "<p>b", None)],
+        "record_id string, target_uri string, date string, headers string, html string, payload_digest string")
+    records = derivative_records(responses).collect()
+    assert len({r.record_id for r in records}) == 4
+    assert {r.source_digest for r in records} == {"sha1:OWN", digest("<p>b")}
+    assert derivative_records(responses.limit(0)).count() == 0
