@@ -3,9 +3,11 @@
 Words of windows and benchmark items take the same random walks: each step
 writes the current word and moves on or stays by a random bit of the step and
 the word.  Walks turn edit distance into Hamming distance: after an edit they
-soon fall back in step.  Items and windows that agree on a few sampled steps of
-a walk become candidates; enough samples are drawn to reach the target recall.
-Each candidate's edit distance is then computed exactly.
+soon fall back in step.  After many edits they don't, so a long item is walked from
+several of its words on; somewhere its edits are no denser than on the whole.  Items
+and windows that agree on a few sampled steps of a walk become candidates; enough
+samples are drawn to reach the target recall.  The edit distance between the item and
+the item-sized window around each candidate is then computed exactly.
 """
 
 from __future__ import annotations
@@ -24,10 +26,13 @@ from pyspark.sql import functions as F
 EDITED_PERCENT = 20  # of an item's words, at most, in a passage
 SHORTEST_ITEM = 5  # words; shorter items name no passage
 RECALL = 0.97
-STEPS_APART = 0.45  # share of steps that differ at the lowest similarity, measured
+STEPS_APART = 0.5  # share of steps that differ at the lowest similarity, measured for deletions
 SAMPLED_STEPS = 4
-WALKS = 6
-ITEMS_AT_ONCE = 20_000  # items broadcast together; further items take further passes
+STEPS_PERCENT = 150  # of a walk's words; later steps run past a passage that lost words
+WALKS = 8
+LONGEST_WALK = 15  # words of an item that one walk crosses; longer items take several
+PART = 12  # words that each of those crosses
+CHARACTERS_AT_ONCE = 20_000_000  # of items broadcast together; further items take further passes
 SEED = 11
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 LEAKS = "doc_id long, item_id long, first_word long, edits int"
@@ -66,8 +71,15 @@ def edits_within(item: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
+def walk_starts(words: int) -> list[int]:
+    """The words of an item that its walks start from."""
+    if words <= LONGEST_WALK:
+        return [0]
+    return np.linspace(0, words - PART, -(-words // PART)).astype(int).tolist()
+
+
 class Benchmark:
-    """Items by size, with the keys of their sampled walks."""
+    """Items and the keys of their sampled walks."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         words = {i: split_words(t) for i, t in items}
@@ -75,35 +87,38 @@ class Benchmark:
         self.numbers = {w: n for n, w in enumerate(sorted({*chain(*words.values())}), 1)}
         self.items = {i: [self.numbers[w] for w in ws] for i, ws in words.items()}
         rng = np.random.default_rng(SEED)
-        # Items up to a fifth longer than the smallest of their group share its windows.
+        parts = sorted((min(len(ws), PART) if len(ws) > LONGEST_WALK else len(ws), i, start)
+                       for i, ws in self.items.items() for start in walk_starts(len(ws)))
+        # Parts up to a fifth longer than the smallest of their group share its windows.
         self.groups: list[tuple[int, int, list]] = []
-        by_size = sorted(self.items, key=lambda i: len(self.items[i]))
         tables = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - STEPS_APART) ** SAMPLED_STEPS))
-        while by_size:
-            size = len(self.items[by_size[0]])
-            group = [i for i in by_size if len(self.items[i]) <= 1.2 * size]
-            by_size = by_size[len(group):]
-            longest = len(self.items[group[-1]])
-            steps = 2 * size
-            laid = np.concatenate([self.items[i] + [0] * steps for i in group])
-            starts = np.cumsum([0, *(len(self.items[i]) + steps for i in group[:-1])])
+        while parts:
+            size = parts[0][0]
+            group = [part for part in parts if part[0] <= 1.2 * size]
+            parts = parts[len(group):]
+            steps = size * STEPS_PERCENT // 100
+            tails = [self.items[i][start:start + steps] for _, i, start in group]
+            laid = np.concatenate([tail + [0] * steps for tail in tails])
+            starts = np.cumsum([0, *(len(tail) + steps for tail in tails[:-1])])
+            places = np.array([part[1:] for part in group])
             samples = []
             for w in range(WALKS):
-                bits = rng.integers(0, 2, (steps, len(self.numbers) + 1), np.uint8)
-                picked = [np.sort(rng.choice(steps, min(SAMPLED_STEPS, steps), replace=False))
-                          for _ in range(w, tables, WALKS)]
+                turns = rng.integers(0, 1 << 62, steps, np.int64) * 2 + 1
                 mix = rng.integers(1, 1 << 62, len(self.numbers) + 1, np.int64)
+                # One from each quarter, as neighbouring steps often write the same word.
+                edges = np.linspace(0, steps, SAMPLED_STEPS + 1).astype(int)
+                picked = [rng.integers(edges[:-1], edges[1:]) for _ in range(w, tables, WALKS)]
                 keyed = []
-                for p, keys in zip(picked, self.keys(laid, starts, bits, mix, picked)):
+                for p, keys in zip(picked, self.keys(mix[laid], starts, turns, picked)):
                     order = np.argsort(keys, kind="stable")
-                    keyed.append((p, keys[order], np.array(group)[order]))
-                samples.append((bits, mix, keyed))
-            self.groups.append((size, longest, samples))
+                    keyed.append((p, keys[order], places[order]))
+                samples.append((turns, mix, keyed))
+            self.groups.append((size, size - allowed_edits(group[-1][0]), samples))
 
     @staticmethod
-    def keys(words: np.ndarray, starts: np.ndarray, bits: np.ndarray, mix: np.ndarray,
+    def keys(words: np.ndarray, starts: np.ndarray, turns: np.ndarray,
              picked: list[np.ndarray]) -> list[np.ndarray]:
-        """The walk from every start, hashed at each set of picked steps."""
+        """The walk over hashed words from every start, hashed at each set of picked steps."""
         at, out = starts.copy(), [np.zeros(len(starts), np.int64) for _ in picked]
         wanted = defaultdict(list)
         for n, steps in enumerate(picked):
@@ -112,31 +127,30 @@ class Benchmark:
         for step in range(max((s for p in picked for s in p), default=-1) + 1):
             word = words[at]
             for n in wanted[step]:
-                out[n] = out[n] * 1_000_003 + mix[word]
-            at += bits[step][word]
+                out[n] = out[n] * 1_000_003 + word
+            at += word * turns[step] < 0  # a random bit of the step and the word
         return out
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Window starts and item ids that agree on a sample."""
+    def candidates(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of a window's first word, an item and the item's word there, which agree on a sample."""
         known = np.concatenate([[0], np.cumsum(words > 0)])
-        for size, longest, samples in self.groups:
+        for size, enough, samples in self.groups:
             padded = np.concatenate([words, np.zeros(2 * size + 1, words.dtype)])
             # A passage within the limit holds this many of the item's words in this window.
             ends = np.minimum(np.arange(len(words)) + size, len(words))
-            enough = size - allowed_edits(longest)
             starts = np.flatnonzero(known[ends] - known[:-1] >= enough)
             if not starts.size:
                 continue
-            for bits, mix, keyed in samples:
-                found = self.keys(padded, starts, bits, mix, [p for p, _, _ in keyed])
-                for keys, (_, table, items) in zip(found, keyed):
+            for turns, mix, keyed in samples:
+                found = self.keys(mix[padded], starts, turns, [p for p, _, _ in keyed])
+                for keys, (_, table, places) in zip(found, keyed):
                     low = np.searchsorted(table, keys, "left")
                     times = np.searchsorted(table, keys, "right") - low
                     hit = np.flatnonzero(times)
                     within = np.arange(times[hit].sum()) - np.repeat(
                         np.cumsum(times[hit]) - times[hit], times[hit])
-                    yield (np.repeat(starts[hit], times[hit]),
-                           items[np.repeat(low[hit], times[hit]) + within])
+                    yield np.column_stack([np.repeat(starts[hit], times[hit]),
+                                           places[np.repeat(low[hit], times[hit]) + within]])
 
     def leaks(self, texts: list[str | None]) -> list[tuple[int, int, int, int]]:
         """Text number, item id, first word and edits of each item's closest passage."""
@@ -144,10 +158,11 @@ class Benchmark:
         bounds = np.cumsum([0, *map(len, words)])
         ids = np.fromiter(map(self.numbers.get, chain.from_iterable(words), repeat(0)),
                           np.int64, bounds[-1])
-        pairs = [np.stack(c, axis=1) for c in self.candidates(ids) if len(c[0])]
+        found = np.concatenate([np.empty((0, 3), np.int64), *self.candidates(ids)])
+        text = np.searchsorted(bounds, found[:, 0], "right") - 1
+        windows = np.unique(np.column_stack([text, found[:, 1], found[:, 0] - found[:, 2]]), axis=0)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for start, item in np.unique(np.concatenate(pairs), axis=0).tolist() if pairs else []:
-            text = int(np.searchsorted(bounds, start, "right")) - 1
+        for text, item, start in windows.tolist():
             wanted = self.items[item]
             allowed = allowed_edits(len(wanted))
             if best.get((text, item), (1 << 30,))[0] == 0:
@@ -167,7 +182,8 @@ class Benchmark:
 def _item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
     """The benchmark's items in blocks of bounded size, one text for each item_id."""
     items = benchmark.dropna(subset=["item_id"]).groupBy("item_id").agg(F.min("text").alias("text"))
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // CHARACTERS_AT_ONCE))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         yield benchmark.sparkSession.sparkContext.broadcast(

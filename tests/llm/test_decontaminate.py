@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from corpus_pipeline import drop_benchmark_leaks
 from lapsewatch.llm.decontaminate import Benchmark, benchmark_leaks, edits_within
 
@@ -48,6 +50,25 @@ def test_recall_over_all_allowed_edits():
     assert benchmark.leaks(clean) == []
 
 
+@pytest.mark.parametrize("kind", ["replace", "insert", "delete"])
+def test_recall_at_the_limit_for_each_kind_of_edit(kind):
+    rng = random.Random(10)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    sizes = [10, 15, 20, 24, 40, 150]
+    items = [rng.choices(vocabulary, k=size) for size in sizes for _ in range(80)]
+    benchmark = Benchmark([(i, " ".join(w)) for i, w in enumerate(items)])
+    texts = []
+    for words in items:
+        text = list(words)
+        for at in sorted(rng.sample(range(len(words)), len(words) // 5), reverse=True):
+            text[at:at + (kind != "insert")] = [] if kind == "delete" else [rng.choice(vocabulary)]
+        texts.append(" ".join(rng.choices(vocabulary, k=30) + text + rng.choices(vocabulary, k=30)))
+    found = {text for text, item, _, _ in benchmark.leaks(texts) if text == item}
+    for n, size in enumerate(sizes):
+        assert len(found & set(range(80 * n, 80 * n + 80))) >= 80 * 0.9, size
+    assert len(found) >= len(items) * 0.95
+
+
 def test_a_fifth_of_the_words_may_be_edited():
     for size in (5, 10, 20, 50):
         words = [f"w{i}" for i in range(size)]
