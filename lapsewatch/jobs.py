@@ -25,9 +25,11 @@ from lapsewatch.operators import similar as SM
 from lapsewatch.operators import state as ST
 from lapsewatch.plans import alerts as AL
 from lapsewatch.plans import constraints as CO
+from lapsewatch.plans import guarded as GI
 from lapsewatch.plans import households as HH
 from lapsewatch.plans import intake as PI
 from lapsewatch.plans import merging as MG
+from lapsewatch.plans import reconcile as RF
 from lapsewatch.plans import review as RV
 from lapsewatch.session import new_run_dir
 from lapsewatch.sources import tables as TB
@@ -419,3 +421,19 @@ def merge_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge stored duplicate households; returns each record's household."""
     return MG.merge_households(_tables(spark, tables_dir), _raw_submissions(spark, tables_dir),
                                new_run_dir(spark, "merge_households"))
+
+
+def guarded_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the forms that are clear, hold back look-alikes; returns each line's outcome."""
+    return GI.guarded_intake(_tables(spark, tables_dir), _raw_submissions(spark, tables_dir),
+                             new_run_dir(spark, "guarded_intake"))
+
+
+def reconcile_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose stored date isn't that of their latest form line."""
+    return RF.reconcile_forms(_tables(spark, tables_dir), _raw_submissions(spark, tables_dir))
+
+
+def alert_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each renewal with the last alert mail that arrived before it."""
+    return HH.alert_response(_raw_submissions(spark, tables_dir), TB.scan_receipts(spark, tables_dir))

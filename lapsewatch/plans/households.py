@@ -1,4 +1,4 @@
-"""Jobs over the form history: moves to new households, and how early families renew."""
+"""Jobs over the form history: moves to new households, and when families renew."""
 
 from __future__ import annotations
 
@@ -57,11 +57,11 @@ def move_to_new_households(tables: TB.Tables, raw_lines: DataFrame, folder: str)
     return moves.drop("contact_name")
 
 
-def renewal_timing(raw_lines: DataFrame) -> DataFrame:
-    """Renewals by document type and by the time left on the document they replace.
+def renewals(raw_lines: DataFrame) -> DataFrame:
+    """Form lines that renew a document, with the date ``_before`` that they replace.
 
-    A document's history holds the lines with the same address, person and type;
-    a line renews it if its date is later than the date just before it.
+    A document's history holds the lines with the same address (``_addr``), person
+    and type; a line renews it if its date is later than the date just before it.
     """
     keys = {"_addr": "contact_email", "_person": "person_name", "document_type": "document_type"}
     lines = valid_lines(raw_lines).filter(
@@ -69,15 +69,48 @@ def renewal_timing(raw_lines: DataFrame) -> DataFrame:
         "submission_id", "line_no", "submitted_at", "expiration_date",
         *[fold(F.col(c)).alias(k) for k, c in keys.items()])
     history = Window.partitionBy(*keys).orderBy("submission_id", "line_no")
+    return (lines.withColumn("_before", F.lag("expiration_date").over(history))
+            .filter("expiration_date > _before"))
+
+
+def renewal_timing(raw_lines: DataFrame) -> DataFrame:
+    """Renewals by document type and by the time left on the document they replace."""
     left = F.datediff("_before", utc_day(F.col("submitted_at")))
     window = (F.when(left < 0, "expired").when(left <= 30, "30").when(left <= 60, "60")
               .when(left <= 90, "90").otherwise("early"))
-    return (lines.withColumn("_before", F.lag("expiration_date").over(history))
-            .filter("expiration_date > _before")
-            .groupBy("document_type", window.alias("window"))
+    return (renewals(raw_lines).groupBy("document_type", window.alias("window"))
             .agg(F.count(F.lit(1)).alias("renewals")))
 
 
+def alert_response(raw_lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each renewal with the last alert mail that reached its address before it.
+
+    Columns ``submission_id, line_no, email, alerted_at, days``; the last two are NULL
+    if no mail arrived before.  Renewals from before the mail log began are left out.
+
+    A mailbox may get a large share of all mail and forms.  So mails are compared one by
+    one only within a day; of earlier days, each address keeps the last mail of each day.
+    """
+    renewed = renewals(raw_lines).filter(
+        F.col("submitted_at") >= receipts.agg(F.min("attempted_at")).scalar()).select(
+        "submission_id", "line_no", F.col("_addr").alias("email"), F.col("submitted_at").alias("_at"),
+        utc_day(F.col("submitted_at")).alias("_day"))
+    arrived = receipts.filter("delivered").select(
+        fold(F.col("email")).alias("email"), F.col("attempted_at").alias("_at"),
+        utc_day(F.col("attempted_at")).alias("_day"), F.col("attempted_at").alias("_mail")).distinct()
+    same_day = Window.partitionBy("email", "_day").orderBy("_at")
+    within = (renewed.unionByName(arrived, allowMissingColumns=True)
+              .withColumn("_today", F.max("_mail").over(same_day))
+              .filter(F.col("submission_id").isNotNull()))
+    days = (arrived.groupBy("email", "_day").agg(F.max("_mail").alias("last"))
+            .groupBy("email").agg(F.collect_list(F.struct(F.col("_day").alias("day"), "last")).alias("_days")))
+    earlier = F.array_max(F.filter("_days", lambda d: d.day < F.col("_day"))).last
+    return (within.join(days, "email", "left")
+            .withColumn("alerted_at", F.coalesce("_today", earlier))
+            .select("submission_id", "line_no", "email", "alerted_at",
+                    F.datediff("_day", utc_day(F.col("alerted_at"))).alias("days")))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over views named after the stored tables.
 
@@ -120,3 +153,23 @@ SELECT document_type,
        count(*) AS renewals
 FROM d GROUP BY ALL
 """
+
+ALERT_RESPONSE_SQL = f"""
+WITH {_VALID},
+h AS (SELECT submission_id, line_no, submitted_at, expiration_date,
+             {_FOLD.format('contact_email')} AS email,
+             lag(expiration_date) OVER (
+               PARTITION BY {_FOLD.format('contact_email')}, {_FOLD.format('person_name')},
+                            {_FOLD.format('document_type')}
+               ORDER BY submission_id, line_no) AS before
+      FROM valid WHERE expiration_date IS NOT NULL AND {_FOLD.format('document_type')} <> ''),
+r AS (SELECT h.submission_id, h.line_no, h.email, h.submitted_at, max(m.attempted_at) AS alerted_at
+      FROM h LEFT JOIN delivery_receipts m
+        ON m.delivered AND {_FOLD.format('m.email')} = h.email AND m.attempted_at <= h.submitted_at
+      WHERE expiration_date > before
+        AND submitted_at >= (SELECT min(attempted_at) FROM delivery_receipts)
+      GROUP BY ALL)
+SELECT submission_id, line_no, email, alerted_at,
+       date_diff('day', CAST(alerted_at AS DATE), CAST(submitted_at AS DATE)) AS days
+FROM r
+"""
