@@ -9,7 +9,7 @@ order, and a template is recognised when the chain covers enough of it.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,43 +129,50 @@ class NoticeScanner:
         self.automaton = TemplateAutomaton(
             [t.encode().split() for t in [*phrases, *notices.values()]])
 
+    def runs(self, matches: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        """The matches worth chaining: long enough, and not extended by the next word."""
+        kept, before = [], (0, 0, 0)
+        for match in matches:
+            if before[1] >= SHORTEST_MATCH and (match[1] <= before[1] or match[0] != before[0] + 1):
+                kept.append(before)
+            before = match
+        return kept + [before] * (before[1] >= SHORTEST_MATCH)
+
     def covered_shares(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest share of each notice that one chain of runs covers."""
+        """The largest share of each notice that one chain of runs covers.
+
+        Runs of a chain follow each other in the text and in the notice, with at most
+        WIDEST_GAP other words of the text between them.  No word counts twice.
+        """
         best: dict[int, float] = defaultdict(float)
-        chains: dict[int, tuple[int, int, int]] = {}  # end in text, end in notice, words covered
+        # Per notice, the best chain for each run and place: end in text, end in notice, words.
+        chains: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for end, length, state in runs:
             for t, ends in self.automaton.ends[state].items():
                 if t < self.phrases:
                     continue
-                text_end, notice_end, words = chains.get(t, (0, 0, 0))
-                later = [e for e in ends if e > notice_end]
-                if words and later and end - length - text_end <= WIDEST_GAP:
-                    at = min(later)
-                    words += min(length, at - notice_end)
-                else:
-                    at, words = min(ends), length
-                chains[t] = end, at, words
-                best[t] = max(best[t], words / len(self.automaton.templates[t]))
+                # Later runs start later, so a chain out of reach now stays so.
+                near = [c for c in chains[t] if end - length - c[0] <= WIDEST_GAP]
+                longest = [(end, at, max([length] + [
+                    words + min(length, at - place, end - last)
+                    for last, place, words in near if place < at])) for at in ends]
+                chains[t] = near + longest
+                share = max(words for _, _, words in longest) / len(self.automaton.templates[t])
+                best[t] = max(best[t], share)
         return best
 
     def scan(self, text: str | None) -> tuple:
         """The values of FOUND for one text."""
         words = (text or "").encode().translate(WORD_BYTES).split()
-        automaton, starts, labels, runs = self.automaton, [], set(), []
-        before = (0, 0, 0)
-        for match in automaton.matches(words):
-            end, length, state = match
-            if before[1] >= SHORTEST_MATCH and (length <= before[1] or end != before[0] + 1):
-                runs.append(before)
-            before = match
+        automaton, starts, labels = self.automaton, [], set()
+        matches = list(automaton.matches(words))
+        for end, length, state in matches:
             for t in automaton.whole[state]:
                 size = len(automaton.templates[t])
                 if t < self.phrases and size <= length:
                     starts.append(end - size)
                     labels.add(self.labels[t])
-        if before[1] >= SHORTEST_MATCH:
-            runs.append(before)
-        shares = self.covered_shares(runs)
+        shares = self.covered_shares(self.runs(matches))
         every = labels | {self.labels[t] for t, share in shares.items() if share >= ENOUGH}
         score = 1.0 if labels else max(shares.values(), default=0.0)
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
