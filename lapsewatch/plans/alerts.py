@@ -5,7 +5,7 @@
 * ``due_alerts.parquet`` -- the due rows with their rendered lines, computed
   once; the outbox, the rejects and the stamp all read this table, so the
   three-way join runs once per run and a retried step sees the same rows;
-* ``outbox.parquet`` -- one message per recipient address;
+* ``outbox.parquet`` -- one message per recipient address, or several short ones;
 * ``rejects.parquet`` -- due rows without a type, name or email, unstamped;
 * ``tracked_documents.parquet`` -- the next document state, written after
   the outbox (for ``stamp="all"``).
@@ -60,8 +60,12 @@ def stage_due(tables: TB.Tables, as_of, profile: str) -> DataFrame:
 
 def alert_run(spark: SparkSession, tables: TB.Tables, as_of, folder: str, *,
               profile: str = R.FOUR_TIER, sender: str = DEFAULT_SENDER,
-              stamp: str = "all") -> AlertRun:
-    """Run one alert cycle and write its tables under ``folder``."""
+              stamp: str = "all", page_lines: int | None = None) -> AlertRun:
+    """Run one alert cycle and write its tables under ``folder``.
+
+    With ``page_lines``, the outbox holds numbered messages of at most that many lines,
+    as by ``alert_outbox_pages``, so that no mailbox is too large for its messages.
+    """
     if stamp not in ("all", "delivered"):
         raise ValueError("stamp must be 'all' or 'delivered'")
     if SEL.due_documents(tables.documents, as_of).isEmpty():
@@ -71,8 +75,10 @@ def alert_run(spark: SparkSession, tables: TB.Tables, as_of, folder: str, *,
     if due.isEmpty():  # due documents without a recipient
         return AlertRun(folder, wrote=False)
 
-    groups = D.digest_groups(D.sendable(due.filter(~F.col("reject"))))
-    outbox_path = TB.write_table(D.outbox(groups, as_of, sender, profile), folder, "outbox")
+    lines = D.sendable(due.filter(~F.col("reject")))
+    messages = (D.outbox(D.digest_groups(lines), as_of, sender, profile) if page_lines is None
+                else D.outbox_pages(lines, as_of, sender, page_lines, profile))
+    outbox_path = TB.write_table(messages, folder, "outbox")
     rejects_path = TB.write_table(
         due.filter(F.col("reject")).drop("reject", "line"), folder, "rejects")
 

@@ -201,3 +201,14 @@ def test_outbox_pages_hold_the_whole_outbox(spark, sf001, page_lines):
             assert parts[0].subject.endswith(f" (1/{len(parts)})")
     ids = [p.message_id for parts in pages.values() for p in parts]
     assert len(set(ids)) == len(ids)
+
+
+def test_a_run_in_pages_sends_and_stamps_the_same_documents(spark):
+    t = FX.tables(spark)
+    whole = AL.alert_run(spark, t, AS_OF, _folder(spark, "whole"))
+    paged = AL.alert_run(spark, t, AS_OF, _folder(spark, "paged"), page_lines=1)
+    sent = [[r.document_ids for r in spark.read.parquet(run.outbox_path).collect()] for run in (whole, paged)]
+    assert max(map(len, sent[0])) > 1 and all(len(ids) == 1 for ids in sent[1])
+    assert sorted(sum(sent[0], [])) == sorted(sum(sent[1], []))
+    after = [sorted(map(str, spark.read.parquet(run.documents_path).collect())) for run in (whole, paged)]
+    assert after[0] == after[1]
