@@ -86,6 +86,7 @@ class Benchmark:
         words = {i: w for i, w in words.items() if len(w) >= SHORTEST_ITEM}
         self.numbers = {w: n for n, w in enumerate(sorted({*chain(*words.values())}), 1)}
         self.items = {i: [self.numbers[w] for w in ws] for i, ws in words.items()}
+        self.vocabulary = {i: set(ws) for i, ws in self.items.items()}
         rng = np.random.default_rng(SEED)
         parts = sorted((min(len(ws), PART) if len(ws) > LONGEST_WALK else len(ws), i, start)
                        for i, ws in self.items.items() for start in walk_starts(len(ws)))
@@ -145,12 +146,12 @@ class Benchmark:
                 found = self.keys(mix[padded], starts, turns, [p for p, _, _ in keyed])
                 for keys, (_, table, places) in zip(found, keyed):
                     low = np.searchsorted(table, keys, "left")
-                    times = np.searchsorted(table, keys, "right") - low
-                    hit = np.flatnonzero(times)
-                    within = np.arange(times[hit].sum()) - np.repeat(
-                        np.cumsum(times[hit]) - times[hit], times[hit])
-                    yield np.column_stack([np.repeat(starts[hit], times[hit]),
-                                           places[np.repeat(low[hit], times[hit]) + within]])
+                    hit = np.flatnonzero(table[np.minimum(low, len(table) - 1)] == keys)
+                    low = low[hit]
+                    times = np.searchsorted(table, keys[hit], "right") - low
+                    within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    yield np.column_stack([np.repeat(starts[hit], times),
+                                           places[np.repeat(low, times) + within]])
 
     def leaks(self, texts: list[str | None]) -> list[tuple[int, int, int, int]]:
         """Text number, item id, first word and edits of each item's closest passage."""
@@ -170,6 +171,9 @@ class Benchmark:
             low = max(start - allowed, bounds[text])
             high = min(start + len(wanted) + 2 * allowed, bounds[text + 1])
             near = ids[low:high].tolist()
+            # Words that aren't edited stand in the passage, so enough words there are the item's.
+            if sum(map(self.vocabulary[item].__contains__, near)) < len(wanted) - allowed:
+                continue
             edits, end = edits_within(wanted, near)
             if edits <= allowed:
                 # From its end backwards, the run is found again and shows where it starts.
