@@ -17,6 +17,7 @@ from lapsewatch import DEFAULT_AS_OF
 from lapsewatch.functions import rules as R
 from lapsewatch.operators import digest as D
 from lapsewatch.operators import intake as IN
+from lapsewatch.operators import integrity_changes as IC
 from lapsewatch.operators import lookup as LK
 from lapsewatch.operators import quality as Q
 from lapsewatch.operators import recipients as RC
@@ -335,6 +336,17 @@ def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _raw_submissions(spark, tables_dir))
 
 
+def integrity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The integrity report after the forms' documents are loaded, kept up from what the load changed."""
+    store, t = new_run_dir(spark, "integrity_changes"), _tables(spark, tables_dir)
+    IC.commit_changes(spark, store, "stored", **{name: IC.signed_changes(rows) for name, rows in (
+        ("contacts", t.contacts), ("persons", t.persons), ("documents", t.documents),
+        ("lines", _raw_submissions(spark, tables_dir)))})
+    loaded = upsert_documents(spark, tables_dir)
+    IC.commit_changes(spark, store, "forms", documents=IC.signed_changes(loaded, t.documents))
+    return IC.report(spark, store)
+
+
 def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write tables that satisfy every constraint; returns the refused rows."""
     return CO.enforce_schema(spark, _tables(spark, tables_dir), new_run_dir(spark, "enforce_schema"))

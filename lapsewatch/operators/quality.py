@@ -117,7 +117,12 @@ def integrity_report(contacts: DataFrame, persons: DataFrame, documents: DataFra
              .unionByName(per_table(check_submissions(lines)
                                     .select(F.lit(S.SUBMISSIONS_TABLE).alias("table_name")),
                                     "submission")))
-    rules = contacts.sparkSession.createDataFrame(REPORT_RULES, "table_name string, rule string")
+    return every_rule(found)
+
+
+def every_rule(found: DataFrame) -> DataFrame:
+    """Violation counts with a row for each rule of the report, zero where none was found."""
+    rules = found.sparkSession.createDataFrame(REPORT_RULES, "table_name string, rule string")
     return (rules.join(F.broadcast(found), ["table_name", "rule"], "left")
             .select("table_name", "rule",
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
