@@ -19,6 +19,12 @@ def tables(spark):
             spark.createDataFrame(PERSONS, "personal_id long, name string, household_contact_id long"))
 
 
+def test_forms_to_review_are_those_of_the_queue(spark):
+    found = {r.submission_id for r in RV.submissions_to_review(*tables(spark)).collect()}
+    queue = {r.submission_id for r in RV.intake_review_queue(*tables(spark)).collect()}
+    assert found == queue == {2, 3, 4}
+
+
 def test_lines_meet_their_candidates_last(spark, capsys):
     lines, contacts, _ = tables(spark)
     RV._found(lines.select("line_no", "contact_last_name"), "contact_last_name", contacts,
