@@ -33,7 +33,8 @@ def similar_texts(probes: DataFrame, stored: DataFrame) -> DataFrame:
         text = texts.select(F.col(texts.columns[0]).alias(name)).where(F.col(name) != "").distinct()
         return text.select(name, F.explode(_keys(F.col(name))).alias("_key"))
 
-    return (listed(probes, "probe").join(listed(stored, "text"), "_key")
+    # Listed rows are many times the stored texts; Spark would take them for small and broadcast them.
+    return (listed(probes, "probe").hint("merge").join(listed(stored, "text"), "_key")
             .where(one_error_apart(F.col("probe"), F.col("text")))
             .select("probe", "text").distinct())
 

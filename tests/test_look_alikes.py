@@ -1,5 +1,6 @@
 """Look-alike searches on a few rows; all names and addresses are made up for the tests."""
 
+from lapsewatch.operators.similar import similar_texts
 from lapsewatch.plans import review as RV
 
 CONTACTS = [(1, "Ana Rivera", "ana@post.example"), (2, "Bo Chen", "bo@post.example")]
@@ -31,3 +32,9 @@ def test_lines_meet_their_candidates_last(spark, capsys):
               "household_contact_id", "name").explain()
     joins = [row for row in capsys.readouterr().out.splitlines() if "Join" in row]
     assert "contact_last_name" in joins[0]
+
+
+def test_listed_texts_are_not_broadcast(spark, capsys):
+    texts = spark.range(3).selectExpr("CAST(id AS STRING) AS text")
+    similar_texts(texts, texts).explain()
+    assert "Broadcast" not in capsys.readouterr().out
