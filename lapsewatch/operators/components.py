@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.session import new_run_dir
-
-
-def _written(edges: DataFrame) -> DataFrame:
-    path = new_run_dir(edges.sparkSession, "links")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from lapsewatch.sources.tables import written
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -28,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     size.  Self links and nulls are ignored; no links give no rows.
     """
     a, b = F.col("a"), F.col("b")
-    edges = _written(links.where(a != b).select(F.greatest(a, b).alias("node"),
-                                                F.least(a, b).alias("root")).distinct())
+    edges = written(links.where(a != b).select(F.greatest(a, b).alias("node"),
+                                               F.least(a, b).alias("root")).distinct(), "links")
     before = None
     while (now := _state(edges)) != before:
         before = now
@@ -43,5 +37,5 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.explode(F.array("node", "root")).alias("node"),
                          F.col("least").alias("root"))
                  .where("node != root").distinct())
-        edges = _written(small)
+        edges = written(small, "links")
     return edges
