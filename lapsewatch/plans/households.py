@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.text import fold, is_blank, same_text, strip_ws, utc_day
 from lapsewatch.operators import intake as IN
 from lapsewatch.operators import quality as Q
+from lapsewatch.operators.quality import valid_lines
 from lapsewatch.operators.selection import unique_persons
 from lapsewatch.sources import tables as TB
 
 
-def valid_lines(raw_lines: DataFrame) -> DataFrame:
-    """Parsed form lines without the rejected ones, repeated deliveries counted once."""
-    return TB.parse_submissions(raw_lines).join(
-        Q.check_submissions(raw_lines), ["submission_id", "line_no"], "left_anti")
-
-
 def new_household_moves(contacts: DataFrame, persons: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Known people whose latest form line names a household that isn't on file.
 
