@@ -31,9 +31,11 @@ def household_records(contacts: DataFrame, persons: DataFrame, raw_lines: DataFr
     Records are stored contacts with their people, and submissions with their valid
     lines.  The last two columns name the household's smallest contact and submission.
     """
-    lines = valid_lines(raw_lines).select(_record("submission", "submission_id"), *[
+    # Lines and keys are written, as each use would derive them anew.
+    lines = TB.written(valid_lines(raw_lines).select(_record("submission", "submission_id"), *[
         same_text(F.col(c)).alias(n) for c, n in (
-            ("contact_name", "name"), ("contact_email", "email"), ("person_name", "member"))])
+            ("contact_name", "name"), ("contact_email", "email"), ("person_name", "member"))]),
+        "household-lines")
     stored = contacts.select(_record("contact", "household_contact_id"),
                              same_text(F.col("name")).alias("name"), same_text(F.col("email")).alias("email"))
     people = unique_persons(persons).select(_record("contact", "household_contact_id"),
@@ -45,9 +47,10 @@ def household_records(contacts: DataFrame, persons: DataFrame, raw_lines: DataFr
     names = stored.select("record", "name").union(lines.select("record", "name")).distinct()
     shared = (texts(stored, "email").union(texts(lines, "email")).union(texts(people, "member"))
               .union(texts(lines, "member")).where("text != ''").distinct())
-    keys = (names.where("name != ''").join(shared, "record")
-            .where("role = 'email' OR text != name")
-            .select("record", F.sha2(F.to_json(F.struct("name", "role", "text")), 256).alias("key")))
+    keys = TB.written(names.where("name != ''").join(shared, "record")
+                      .where("role = 'email' OR text != name").select("record", F.unhex(F.sha2(
+                          F.to_json(F.struct("name", "role", "text")), 256)).alias("key")),
+                      "household-keys")
     first = keys.groupBy("key").agg(F.min("record").alias("b"), F.count("*").alias("n")).where("n > 1")
     roots = connected_components(keys.join(first, "key").select(F.col("record").alias("a"), "b"))
 
