@@ -136,6 +136,22 @@ def test_upsert_rules_on_fixture(spark):
     assert len(new) == 3
 
 
+def test_upsert_derives_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(kind):
+        read.add(1)
+        return kind
+
+    t = FX.tables(spark)
+    lines = spark.createDataFrame(
+        [(n, 1, 20, f"Permit {n}", dt.date(2026, 1, 1)) for n in range(5)],
+        "submission_id long, line_no int, personal_id long, document_type string, expiration_date date")
+    lines = lines.withColumn("document_type", F.udf(count, "string").asNondeterministic()("document_type"))
+    assert IN.upsert_documents(t.persons, t.documents, lines).count() == t.documents.count() + 5
+    assert read.value == 5
+
+
 @pytest.mark.parametrize("name,sql", [("update_contact_emails", IN.UPDATE_CONTACT_EMAILS_SQL),
                                       ("reassign_persons", IN.REASSIGN_PERSONS_SQL)])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
