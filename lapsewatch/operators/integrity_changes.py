@@ -21,11 +21,22 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.quality import check_submissions, every_rule
 from lapsewatch.sources import commits
 from lapsewatch.sources import schemas as S
+from lapsewatch.sources.tables import written
 
 KEY = ["table_name", "rule", "id", "part"]
 KEPT = ("table_name string, rule string, id long, part string, member long, "
         "copies long, parents long, violations long")
 COUNTED_ONCE = [S.PERSONS_TABLE, S.SUBMISSIONS_TABLE]  # their repeated rows are copies
+ROWS_PER_TASK = 250_000
+
+
+def _spread(rows: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+    """``rows`` dealt by ``keys`` to ``tasks``, or to as many as their number needs.
+
+    Counts take a few bytes a row when they move, but a hundred times as much while they
+    are summed, so tasks that are cut by bytes would need ever more memory.
+    """
+    return rows.repartition(tasks or rows.count() // ROWS_PER_TASK + 1, *keys)
 
 
 def signed_changes(after: DataFrame, before: DataFrame | None = None) -> DataFrame:
@@ -37,8 +48,9 @@ def signed_changes(after: DataFrame, before: DataFrame | None = None) -> DataFra
     if before is None:
         return rows
     gone = before.select(*after.columns).withColumn("change", F.lit(-1))
-    return (rows.unionByName(gone).groupBy(*after.columns)
-            .agg(F.sum("change").alias("change")).where("change != 0"))
+    changed = (_spread(rows.unionByName(gone), after.columns).groupBy(*after.columns)
+               .agg(F.sum("change").alias("change")).where("change != 0"))
+    return written(changed, "signed-changes")  # each rule reads them
 
 
 def _counts(rows: DataFrame, table: str, rule: str, id_col: str, part: Column | None = None,
@@ -92,7 +104,9 @@ def key_counts(contacts: DataFrame | None = None, persons: DataFrame | None = No
             copies = version.groupBy(*line).agg(F.sum("change").alias("change"))
             found.append(_counts(copies.join(check_submissions(version), line), S.SUBMISSIONS_TABLE,
                                  "submission", "submission_id", part=F.col("line_no")))
-    return (reduce(DataFrame.unionByName, found).groupBy(*KEY, "member")
+    member = [*KEY, "member"]
+    found = written(reduce(DataFrame.unionByName, found), "found-keys")
+    return (_spread(found, member).groupBy(*member)
             .agg(F.sum("copies").alias("copies"), F.sum("parents").alias("parents"))
             .where("copies != 0 OR parents != 0"))
 
@@ -120,17 +134,19 @@ def commit_changes(spark: SparkSession, store: str, batch: str, **tables: DataFr
     name = f"changes-{batch}"
     if commits.committed(spark, store, name):
         return False
-    new = key_counts(**tables)
+    new = written(key_counts(**tables), "key-counts")
     same = [F.col(f"kept.{c}").eqNullSafe(F.col(f"new.{c}")) for c in KEY]
     old = (_kept(spark, store).where("violations IS NULL").alias("kept")
            .join(new.select(*KEY).alias("new"), reduce(Column.__and__, same), "left_semi"))
     sides = (old.select(*KEY, "member", "copies", "parents", F.lit(1).alias("before"))
              .unionByName(new.withColumn("before", F.lit(0))))
+    sides = written(sides, "count-sides")
+    tasks = sides.count() // ROWS_PER_TASK + 1
     # Members are summed one by one first, so that a large household is spread over tasks.
-    members = sides.groupBy(*KEY, "member").agg(*[
+    members = _spread(sides, [*KEY, "member"], tasks).groupBy(*KEY, "member").agg(*[
         F.sum(value).alias(f"{column}_{side}") for column in ("copies", "parents")
         for side, value in (("before", F.col(column) * F.col("before")), ("after", F.col(column)))])
-    keys = members.groupBy(*KEY).agg(*[
+    keys = _spread(members, KEY, tasks).groupBy(*KEY).agg(*[
         F.sum(value).alias(f"{column}_{side}") for side in ("before", "after") for column, value in (
             ("copies", F.col(f"copies_{side}")), ("parents", F.col(f"parents_{side}")),
             ("members", (F.col(f"copies_{side}") > 0).cast("long")))])

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lapsewatch import jobs
 from lapsewatch.operators import integrity_changes as IC
 from lapsewatch.operators import quality as Q
@@ -84,3 +86,11 @@ def test_follows_loaded_forms(spark, odd):
     want = Q.integrity_report(t.contacts, t.persons, jobs.upsert_documents(spark, odd),
                               TB.read_raw_submissions(spark, TB.submissions_path(odd)))
     assert counts(jobs.integrity_changes(spark, odd)) == counts(want)
+
+
+def test_more_rows_are_summed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(IC, "ROWS_PER_TASK", 100)
+    people = spark.range(1000).selectExpr("id AS personal_id", "'Ana' AS name", "id AS household_contact_id")
+    counts_of = IC.key_counts(persons=IC.signed_changes(people))
+    sizes = counts_of.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) < 300
